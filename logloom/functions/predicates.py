@@ -48,6 +48,19 @@ def _safe(test: Column) -> Column:
 
 # ------------------------------------------------------------------ basics
 
+def ts_lit(value) -> Column:
+    """A timestamp literal. Naive datetimes and strings without an offset are
+    UTC wall-clock times, whatever the machine's local zone."""
+    import datetime as _dt
+    if isinstance(value, Column):
+        return value.cast("timestamp")
+    if isinstance(value, _dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+        return F.lit(value.isoformat(sep=" ")).cast("timestamp")
+    return F.lit(value).cast("timestamp")
+
+
 def match_all() -> Column:
     """An empty or blank query: every row."""
     return _true()
@@ -58,9 +71,9 @@ def time_range(start=None, end=None, col="timestamp") -> Column:
     c = _col(col)
     cond = c.isNotNull()
     if start is not None:
-        cond = cond & (c >= F.lit(start).cast("timestamp"))
+        cond = cond & (c >= ts_lit(start))
     if end is not None:
-        cond = cond & (c <= F.lit(end).cast("timestamp"))
+        cond = cond & (c <= ts_lit(end))
     return cond
 
 
@@ -73,9 +86,9 @@ def day_range(start=None, end=None, day_col="day") -> Column:
     c = _col(day_col)
     cond = _true()
     if start is not None:
-        cond = cond & (c >= F.to_date(F.lit(start).cast("timestamp")))
+        cond = cond & (c >= F.to_date(ts_lit(start)))
     if end is not None:
-        cond = cond & (c <= F.to_date(F.lit(end).cast("timestamp")))
+        cond = cond & (c <= F.to_date(ts_lit(end)))
     return cond
 
 
@@ -436,3 +449,50 @@ def across(field_glob: str, predicate: Callable[[str], Column], fields: Iterable
     for f in chosen:
         cond = cond | predicate(f)
     return cond
+
+
+# ---------------------------------------------------------------- catch-all
+
+CATCH_ALL_FIELDS = ("version", "host", "short_message", "full_message", "facility", "file",
+                    "level", "line")
+
+
+def catch_all_values(extra_col: str | None = "extra") -> list[Column]:
+    """Every value the catch-all field indexes, as string Columns (the extra
+    leaves as one array Column last, when ``extra_col`` is given)."""
+    values = [F.col(f).cast("string") for f in CATCH_ALL_FIELDS]
+    if extra_col:
+        values.append(A.extra_leaf_values(F.col(extra_col)))
+    return values
+
+
+def any_field(words: str | None, operator: str = "any", extra_col: str | None = "extra") -> Column:
+    """Search words that name no field, against the catch-all tokens.
+
+    The words are analyzed with the standard pattern (no stop words). For
+    "any", each field's tokens are tested separately (with a cheap substring
+    prefilter) and the results ORed, which equals testing their union.
+    """
+    if A.is_blank(words):
+        return match_all()
+    tokens = A.distinct_in_order(A.analyze_standard(words))
+    if not tokens:
+        return _false()
+    if operator != "any":
+        return tokens_match(catch_all_column(extra_col), tokens, operator)
+    cond = _false()
+    for f in CATCH_ALL_FIELDS:
+        c = F.col(f).cast("string")
+        cond = cond | (c.isNotNull() & _contains_any(F.lower(c), tokens)
+                       & tokens_match(A.standard_token_list(c), tokens, "any"))
+    if extra_col:
+        e = F.col(extra_col)
+        leaves = F.flatten(F.transform(A.extra_leaf_values(e), lambda v: A.standard_token_list(v)))
+        # No substring prefilter here: JSON escapes may hide a token in the raw text.
+        cond = cond | (e.isNotNull() & tokens_match(leaves, tokens, "any"))
+    return cond
+
+
+def catch_all_column(extra_col: str | None = "extra") -> Column:
+    """The catch-all token set of a message row (distinct, ascending)."""
+    return A.all_tokens(extra=A.extra_leaf_values(F.col(extra_col)) if extra_col else None)

@@ -1,0 +1,25 @@
+"""Join helpers: broadcast only what has a checked size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side (in rows) this package broadcasts on its own. Beyond it the
+# join stays a shuffle join, which adaptive execution may still turn into a
+# broadcast once it has measured the real size.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    Reads at most ``max_rows + 1`` rows, so the check is bounded however big
+    ``df`` is.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when it is proven to hold at most ``max_rows`` rows."""
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
