@@ -26,7 +26,7 @@ from logloom.operators import terms as TI
 from logloom.operators import text as TX
 from logloom.operators.lookup import get_messages
 from logloom.sources import store as ST_STORE
-from logloom.sources.documents import to_documents
+from logloom.sources.documents import from_documents, to_documents
 from logloom.sources.tables import read_table
 from logloom.schema import MESSAGE_FIELDS, TEXT_FIELDS
 
@@ -541,3 +541,9 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     text = TX.message_text_tokens(m, TEXT_FIELDS)
     catch_all = TX.catch_all_tokens(m).select(F.lit("_all").alias("field"), "tokens")
     return TI.vocabulary_size(text.select("field", "tokens").unionByName(catch_all))
+
+
+def load_stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed messages decoded from the stored JSON documents of
+    ``log_documents``; documents that fail to decode are skipped."""
+    return from_documents(read_table(spark, data_dir, "log_documents"))
