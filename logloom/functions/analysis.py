@@ -78,8 +78,8 @@ def extra_leaf_values(extra_json) -> Column:
     """Every string, number or boolean leaf inside a JSON object, as text.
 
     Object keys are not values; JSON nulls give nothing. Arrays and nested
-    objects are walked to any depth: the object is re-serialized and its
-    scalar tokens are picked out with one JVM-side pattern.
+    objects are walked to any depth by one JVM-side pattern over the JSON
+    text, so numbers keep the text they were written with.
     """
     # Scanning left to right, each match consumes a whole key (no group), a
     # whole string value (group 1) or a bare number / true / false (group 2),
@@ -94,8 +94,9 @@ def extra_leaf_values(extra_json) -> Column:
         lambda s: F.when(s.contains("\\"), F.from_json(
             F.concat(F.lit('["'), s, F.lit('"]')), "array<string>")[0]).otherwise(s))
     scalars = F.regexp_extract_all(text, F.lit(leaf), 2)
-    return F.filter(F.concat(strings, scalars),
-                    lambda v: v.isNotNull() & (v != F.lit("")))
+    leaves = F.filter(F.concat(strings, scalars), lambda v: v.isNotNull() & (v != F.lit("")))
+    # Text that is not JSON holds no leaves.
+    return F.when(F.try_parse_json(text).isNotNull(), leaves)
 
 
 def all_tokens(version="version", host="host", short_message="short_message",

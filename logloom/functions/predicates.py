@@ -18,6 +18,7 @@ from __future__ import annotations
 import fnmatch
 from collections.abc import Callable, Iterable, Sequence
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -266,8 +267,6 @@ def _near_repeated_udf(slop: int, words: list[str]):
     one word need distinct positions, which a greedy left-to-right assignment
     finds when one exists (all windows have the same width).
     """
-    import pandas as pd
-
     @F.pandas_udf(T.BooleanType())
     def test(tokens: pd.Series) -> pd.Series:
         def one(toks) -> bool:
