@@ -81,24 +81,44 @@ def extra_leaf_values(extra_json) -> Column:
     objects are walked to any depth by one JVM-side pattern over the JSON
     text, so numbers keep the text they were written with.
     """
-    # Scanning left to right, each match consumes a whole key (no group), a
-    # whole string value (group 1) or a bare number / true / false (group 2),
-    # so a match never starts inside a string.
+    # Scanning left to right, each match consumes a whole key (ending in
+    # ':'), a whole string value (in quotes) or a bare number / true /
+    # false, so a match never starts inside a string.
     leaf = (r"\"(?:[^\"\\]|\\.)*\"\s*:"
-            r"|\"((?:[^\"\\]|\\.)*)\""
-            r"|(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false)")
+            r"|\"(?:[^\"\\]|\\.)*\""
+            r"|-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false")
     text = _col(extra_json)
-    strings = F.transform(
-        F.regexp_extract_all(text, F.lit(leaf), 1),
+    matches = F.filter(F.regexp_extract_all(text, F.lit(leaf), 0), lambda m: ~m.endswith(":"))
+
+    def value(m: Column) -> Column:
+        inner = F.substring(m, F.lit(2), F.length(m) - 2)
         # JSON unescaping, through from_json of a one-element array.
-        lambda s: F.when(s.contains("\\"), F.from_json(
-            F.concat(F.lit('["'), s, F.lit('"]')), "array<string>")[0]).otherwise(s))
-    scalars = F.regexp_extract_all(text, F.lit(leaf), 2)
-    leaves = F.filter(F.concat(strings, scalars), lambda v: v.isNotNull() & (v != F.lit("")))
+        unescaped = F.from_json(F.concat(F.lit("["), m, F.lit("]")), "array<string>")[0]
+        return (F.when(~m.startswith('"'), m)
+                .when(inner.contains("\\"), unescaped)
+                .otherwise(inner))
+
+    leaves = F.filter(F.transform(matches, value), lambda v: v.isNotNull() & (v != F.lit("")))
     # Text that is not JSON holds no leaves.
     return F.when(F.try_parse_json(text).isNotNull(), leaves)
 
 
+def catch_all_text(version="version", host="host", short_message="short_message",
+                   full_message="full_message", facility="facility", file="file",
+                   level="level", line="line", extra=None) -> Column:
+    """Every catch-all value in order, joined by spaces.
+
+    No standard token contains a space, so tokenizing the joined text gives
+    exactly the tokens of the values one after another, with one regex pass.
+    ``extra`` is an array Column of the extra leaf values, or None.
+    """
+    values = [_col(version), _col(host), _col(short_message), _col(full_message),
+              _col(facility), _col(file), _col(level).cast("string"), _col(line).cast("string")]
+    if extra is not None:
+        values.append(F.concat_ws(" ", _col(extra)))
+    return F.concat_ws(" ", *values)
+
+
 def all_tokens(version="version", host="host", short_message="short_message",
                full_message="full_message", facility="facility", file="file",
                level="level", line="line", extra=None) -> Column:
@@ -107,15 +127,9 @@ def all_tokens(version="version", host="host", short_message="short_message",
     ``extra`` is a Column holding the extra fields' leaf values as an array of
     strings (see :func:`extra_leaf_values`), or None.
     """
-    values = [_col(version), _col(host), _col(short_message), _col(full_message),
-              _col(facility), _col(file), _col(level).cast("string"), _col(line).cast("string")]
-    arrays = [F.coalesce(standard_token_list(v), F.array().cast("array<string>")) for v in values]
-    if extra is not None:
-        extra_tokens = F.flatten(F.transform(
-            F.coalesce(_col(extra), F.array().cast("array<string>")),
-            lambda v: standard_token_list(v)))
-        arrays.append(extra_tokens)
-    return F.array_sort(F.array_distinct(F.concat(*arrays)))
+    text = catch_all_text(version, host, short_message, full_message, facility, file, level,
+                          line, extra)
+    return F.array_sort(F.array_distinct(standard_token_list(text)))
 
 
 # ------------------------------------------------------------ search words

@@ -30,6 +30,10 @@ def clean_json_text(col: Column) -> Column:
     return F.regexp_replace(no_bom, r"^\s+|\s+$", "")
 
 
+GELF_FIELDS_STRUCT = ("struct<" + ", ".join(
+    f"{n}:variant" for n in (*GELF_STRING_FIELDS, *GELF_INTEGER_FIELDS, "timestamp")) + ">")
+
+
 def _field(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "variant")
 
@@ -40,11 +44,14 @@ def _type_col(name: str) -> str:
 
 def with_field_types(df: DataFrame, gelf_col: str = "gelf",
                      names=(*GELF_STRING_FIELDS, *GELF_INTEGER_FIELDS, "timestamp")) -> DataFrame:
-    """Add ``_type_<field>``: the Variant type name of each GELF field
-    (``VOID`` for a JSON null, null when absent). Staging these as columns
-    keeps the generated code of the checks small."""
-    v = F.col(gelf_col)
-    return df.select("*", *[F.schema_of_variant(_field(v, n)).alias(_type_col(n)) for n in names])
+    """Add ``_fields`` (the GELF fields as one struct of Variants, read in a
+    single pass over the object) and ``_type_<field>``: each field's Variant
+    type name (``VOID`` for a JSON null, null when absent). Staging these as
+    columns keeps the generated code of the checks small."""
+    fields = F.try_variant_get(F.col(gelf_col), "$", GELF_FIELDS_STRUCT)
+    staged = df.withColumn("_fields", fields)
+    return staged.select("*", *[F.schema_of_variant(F.col(f"_fields.{n}")).alias(_type_col(n))
+                                for n in names])
 
 
 def gelf_error(text: Column, gelf: Column) -> Column:
@@ -66,7 +73,7 @@ def gelf_error(text: Column, gelf: Column) -> Column:
         bad_field = bad_field | (present(name) & (F.col(_type_col(name)) != "STRING"))
     for name in GELF_INTEGER_FIELDS:
         bad_field = bad_field | (present(name) & ~is_integer_type(F.col(_type_col(name))))
-    seconds = F.try_variant_get(_field(gelf, "timestamp"), "$", "decimal(38,6)")
+    seconds = F.try_variant_get(F.col("_fields.timestamp"), "$", "decimal(38,6)")
     bad_ts = present("timestamp") & ~(
         is_number_type(F.col(_type_col("timestamp")))
         & seconds.isNotNull() & (seconds >= 0) & (seconds <= MAX_UNIX_SECONDS))
@@ -91,8 +98,11 @@ def parse_gelf(df: DataFrame, text_col: str = "value", keep: tuple[str, ...] = (
     checked = staged.withColumn("error", gelf_error(F.col("_text"), F.col("gelf")))
     v = F.col("gelf")
 
+    def field(name: str) -> Column:
+        return F.col(f"_fields.{name}")
+
     def s(name: str) -> Column:
-        return F.try_variant_get(_field(v, name), "$", "string")
+        return F.try_variant_get(field(name), "$", "string")
 
     return checked.select(
         *keep,
@@ -100,11 +110,11 @@ def parse_gelf(df: DataFrame, text_col: str = "value", keep: tuple[str, ...] = (
         s("host").alias("host"),
         s("short_message").alias("short_message"),
         s("full_message").alias("full_message"),
-        F.try_variant_get(_field(v, "timestamp"), "$", "decimal(20,6)").alias("timestamp"),
-        F.try_variant_get(_field(v, "level"), "$", "bigint").alias("level"),
+        F.try_variant_get(field("timestamp"), "$", "decimal(20,6)").alias("timestamp"),
+        F.try_variant_get(field("level"), "$", "bigint").alias("level"),
         s("facility").alias("facility"),
         s("file").alias("file"),
-        F.try_variant_get(_field(v, "line"), "$", "bigint").alias("line"),
+        F.try_variant_get(field("line"), "$", "bigint").alias("line"),
         v.alias("gelf"),
         F.col("error"),
     )
