@@ -74,12 +74,13 @@ def standard_tokens(col, stop_words=ENGLISH_STOP_WORDS) -> Column:
     return F.filter(tokens, lambda t: ~F.array_contains(stops, t))
 
 
-def extra_leaf_values(extra_json) -> Column:
+def extra_leaf_values(extra_json, parsed: Column | None = None) -> Column:
     """Every string, number or boolean leaf inside a JSON object, as text.
 
     Object keys are not values; JSON nulls give nothing. Arrays and nested
     objects are walked to any depth by one JVM-side pattern over the JSON
-    text, so numbers keep the text they were written with.
+    text, so numbers keep the text they were written with. ``parsed`` (the
+    text already parsed as a Variant) saves parsing it again.
     """
     # Scanning left to right, each match consumes a whole key (ending in
     # ':'), a whole string value (in quotes) or a bare number / true /
@@ -100,7 +101,8 @@ def extra_leaf_values(extra_json) -> Column:
 
     leaves = F.filter(F.transform(matches, value), lambda v: v.isNotNull() & (v != F.lit("")))
     # Text that is not JSON holds no leaves.
-    return F.when(F.try_parse_json(text).isNotNull(), leaves)
+    valid = (F.try_parse_json(text) if parsed is None else parsed).isNotNull()
+    return F.when(valid, leaves)
 
 
 def catch_all_text(version="version", host="host", short_message="short_message",

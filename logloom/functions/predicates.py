@@ -492,6 +492,7 @@ def any_field(words: str | None, operator: str = "any", extra_col: str | None =
     return cond
 
 
-def catch_all_column(extra_col: str | None = "extra") -> Column:
-    """The catch-all token set of a message row (distinct, ascending)."""
-    return A.all_tokens(extra=A.extra_leaf_values(F.col(extra_col)) if extra_col else None)
+def catch_all_column(extra_col: str | None = "extra", parsed: Column | None = None) -> Column:
+    """The catch-all token set of a message row (distinct, ascending).
+    ``parsed`` is the extra text already parsed as a Variant, if at hand."""
+    return A.all_tokens(extra=A.extra_leaf_values(F.col(extra_col), parsed) if extra_col else None)

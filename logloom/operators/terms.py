@@ -1,8 +1,10 @@
 """The term index: one posting per (field, term, message) with positions.
 
-Indexing is a job: ``posexplode`` the text tokens, then group postings by
-(field, term, message) -- a shuffle keyed by the message, so a common term
-spreads over every partition instead of landing in one task. Searches then
+Indexing is a job: shuffle the messages by id, ``posexplode`` the text
+tokens, then group postings by (field, term, message) inside each partition
+-- the grouping is keyed by the message, so a common term spreads over every
+partition instead of landing in one task, and only message text (not the
+much larger postings) crosses the network. Searches then
 become semi/anti joins on the postings instead of re-tokenizing the text.
 """
 
@@ -20,6 +22,10 @@ def build_term_table(df: DataFrame, fields=TEXT_FIELDS, id_col: str = "id",
                      day_col: str = "day") -> DataFrame:
     """``field, term, <id_col>, day, positions``: one row per term occurring in
     a message field, with every 0-based position, ascending."""
+    # Shuffle the messages by id once (text is far smaller than its
+    # postings); the grouping below is then clustered by id already and
+    # needs no second exchange.
+    df = df.select(id_col, day_col, *fields).repartition(id_col)
     tokens = field_values(df, fields, keep=(id_col, day_col)).select(
         id_col, day_col, "field", F.posexplode(A.text_tokens(F.col("value"))).alias("pos", "term"))
     return (tokens.groupBy("field", "term", id_col, day_col)
