@@ -68,3 +68,18 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     checkpoints, lineage cuts) write there, so that every executor sees them.
     """
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and
+    return a DataFrame reading it back.
+
+    This cuts the lineage (a lost executor recomputes from the written files,
+    not from the raw input) and, unlike ``checkpoint()``, computes ``df``
+    only once. Use it where several branches of a job read the same costly
+    intermediate result.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
