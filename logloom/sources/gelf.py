@@ -44,13 +44,19 @@ def _type_col(name: str) -> str:
 
 def with_field_types(df: DataFrame, gelf_col: str = "gelf",
                      names=(*GELF_STRING_FIELDS, *GELF_INTEGER_FIELDS, "timestamp")) -> DataFrame:
-    """Add ``_fields`` (the GELF fields as one struct of Variants, read in a
-    single pass over the object) and ``_type_<field>``: each field's Variant
-    type name (``VOID`` for a JSON null, null when absent). Staging these as
-    columns keeps the generated code of the checks small."""
+    """Add ``_f_<field>`` (each GELF field as a Variant, read from the object
+    in one pass) and ``_type_<field>`` (its Variant type name: ``VOID`` for a
+    JSON null, null when absent).
+
+    The fields come out of a generator (``inline`` of a one-element array),
+    so later filters on the checks stay above it instead of being rewritten
+    into one copy of the field extraction per reference -- which would copy
+    a long ``full_message`` many times per row.
+    """
     fields = F.try_variant_get(F.col(gelf_col), "$", GELF_FIELDS_STRUCT)
-    staged = df.withColumn("_fields", fields)
-    return staged.select("*", *[F.schema_of_variant(F.col(f"_fields.{n}")).alias(_type_col(n))
+    staged = df.select("*", F.inline(F.array(fields)))
+    staged = staged.select(*df.columns, *[F.col(n).alias(f"_f_{n}") for n in names])
+    return staged.select("*", *[F.schema_of_variant(F.col(f"_f_{n}")).alias(_type_col(n))
                                 for n in names])
 
 
@@ -73,7 +79,7 @@ def gelf_error(text: Column, gelf: Column) -> Column:
         bad_field = bad_field | (present(name) & (F.col(_type_col(name)) != "STRING"))
     for name in GELF_INTEGER_FIELDS:
         bad_field = bad_field | (present(name) & ~is_integer_type(F.col(_type_col(name))))
-    seconds = F.try_variant_get(F.col("_fields.timestamp"), "$", "decimal(38,6)")
+    seconds = F.try_variant_get(F.col("_f_timestamp"), "$", "decimal(38,6)")
     bad_ts = present("timestamp") & ~(
         is_number_type(F.col(_type_col("timestamp")))
         & seconds.isNotNull() & (seconds >= 0) & (seconds <= MAX_UNIX_SECONDS))
@@ -99,7 +105,7 @@ def parse_gelf(df: DataFrame, text_col: str = "value", keep: tuple[str, ...] = (
     v = F.col("gelf")
 
     def field(name: str) -> Column:
-        return F.col(f"_fields.{name}")
+        return F.col(f"_f_{name}")
 
     def s(name: str) -> Column:
         return F.try_variant_get(field(name), "$", "string")
