@@ -29,6 +29,7 @@ from logloom.sources import store as ST_STORE
 from logloom.sources.documents import from_documents, to_documents
 from logloom.sources.tables import read_table
 from logloom.schema import MESSAGE_FIELDS, TEXT_FIELDS
+from logloom.session import scratch_dir
 
 MESSAGES = "log_messages"
 
@@ -506,14 +507,11 @@ def extra_field_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ term index
 
 def build_term_index(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """``field, term, id, day, positions``: the postings of both text fields.
-
-    With ``out_path`` the table is also written there, partitioned by field
-    and day, and the written table is returned.
-    """
+    """``field, term, id, day, positions``: the postings of both text fields,
+    written partitioned by field and day (to ``out_path``, or a fresh folder
+    under the shared checkpoint folder); returns the written table."""
     terms = TI.build_term_table(_messages(spark, data_dir))
-    if out_path is None:
-        return terms
+    out_path = out_path or scratch_dir(spark, "term-index")
     TI.write_term_table(terms, out_path)
     return spark.read.parquet(out_path).select("field", "term", "id", "day", "positions")
 
