@@ -158,6 +158,20 @@ def event_time(seconds: Column, fallback: Column | None = None) -> Column:
     return F.when(seconds.isNotNull(), whole).otherwise(fallback)
 
 
+def omit_empty(df: DataFrame) -> DataFrame:
+    """Empty ``full_message``, ``facility`` and ``file`` become absent (null);
+    ``version``, ``host`` and ``short_message`` are always present, if only as
+    ``""``."""
+    out = df
+    for name in ("full_message", "facility", "file"):
+        if name in df.columns:
+            out = out.withColumn(name, F.when(F.col(name) != F.lit(""), F.col(name)))
+    for name in ("version", "host", "short_message"):
+        if name in df.columns:
+            out = out.withColumn(name, F.coalesce(F.col(name), F.lit("")))
+    return out
+
+
 def normalize_messages(parsed: DataFrame, received_col: str | None = "received_at",
                        keep: tuple[str, ...] = ()) -> DataFrame:
     """Stored message columns from good :func:`parse_gelf` rows (no id yet).
