@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import contextlib
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+# Scratch folders made by this process, so that only those are ever removed.
+_made_here: set[str] = set()
+_scopes = threading.local()
+
 # Settings every job assumes: UTC wall clock, adaptive execution (coalescing,
 # skew-join splitting), and Parquet timestamps written as INT64 micros so
 # that min/max statistics can skip row groups on time filters.
@@ -67,7 +73,42 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     Jobs that must materialize intermediate tables (stores, stream
     checkpoints, lineage cuts) write there, so that every executor sees them.
     """
-    return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    _made_here.add(path)
+    for scope in getattr(_scopes, "stack", []):
+        scope.append(path)
+    return path
+
+
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession):
+    """Remove, on exit, the scratch folders made inside the block.
+
+    For repeated work such as a streaming micro-batch, whose intermediate
+    tables are not needed once the batch is written. Only folders this
+    process made with :func:`scratch_dir` are ever removed.
+    """
+    made: list[str] = []
+    stack = getattr(_scopes, "stack", None)
+    if stack is None:
+        stack = _scopes.stack = []
+    stack.append(made)
+    try:
+        yield
+    finally:
+        stack.remove(made)
+        for path in made:
+            _remove_own(spark, path)
+
+
+def _remove_own(spark: SparkSession, path: str) -> None:
+    if path not in _made_here:
+        return
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)
+    _made_here.discard(path)
 
 
 def materialize(df, purpose: str):

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logloom.operators import requests as RQ
 from logloom.operators.terms import build_term_table
+from logloom.session import scratch_scope
 from logloom.sources import ingest as I
 from logloom.streaming.ingest import DEFAULT_TRIGGER, _start
 
@@ -36,11 +37,13 @@ def start_saved_search_counts(lines: DataFrame, requests: DataFrame, out_path: s
     """
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
-        parsed = I.decode_json_lines(batch_df)
-        messages = I.line_messages(parsed)
-        pairs = RQ.match_pairs(messages, requests)
-        counts = pairs.groupBy("request_id").agg(F.count(F.lit(1)).alias("matches"))
-        _write_delta(counts, out_path, batch_id)
+        # Intermediate tables of this micro-batch are removed once it is written.
+        with scratch_scope(batch_df.sparkSession):
+            parsed = I.decode_json_lines(batch_df)
+            messages = I.line_messages(parsed)
+            pairs = RQ.match_pairs(messages, requests)
+            counts = pairs.groupBy("request_id").agg(F.count(F.lit(1)).alias("matches"))
+            _write_delta(counts, out_path, batch_id)
 
     return _start(lines, handle, checkpoint, trigger, available_now, name)
 

@@ -11,6 +11,7 @@ import tempfile
 import pytest
 
 from logloom import build_session
+from logloom.session import scratch_scope
 
 TABLES = ("gelf_datagrams", "gelf_lines", "log_messages", "log_documents", "search_requests",
           "lookup_ids", "events", "documents")
@@ -30,7 +31,9 @@ def spark():
                             checkpoint_dir=os.path.join(scratch, "checkpoints"),
                             extra_conf={"spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
-    yield session
+    # Stores and intermediates the jobs under test write are removed at the end.
+    with scratch_scope(session):
+        yield session
     session.stop()
 
 
