@@ -545,3 +545,48 @@ def load_stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed messages decoded from the stored JSON documents of
     ``log_documents``; documents that fail to decode are skipped."""
     return from_documents(read_table(spark, data_dir, "log_documents"))
+
+
+SEARCH_RESULT_SUMMARY_SQL = f"""
+WITH a AS (
+  SELECT id, row_number() OVER (ORDER BY timestamp DESC, id ASC) AS rank FROM log_messages
+  WHERE list_contains({_sql_text_tokens('short_message')}, 'requestdone')),
+b AS (
+  SELECT id, row_number() OVER (ORDER BY timestamp DESC, id ASC) AS rank FROM log_messages
+  WHERE list_contains({_sql_text_tokens('short_message')}, 'zzqxv'))
+SELECT 'a' AS param_set, (SELECT count(*) FROM a) AS total, 100 AS page_limit, 900 AS page_offset,
+       coalesce((SELECT list(id ORDER BY rank) FROM a WHERE rank > 900 AND rank <= 1000), []) AS ids
+UNION ALL
+SELECT 'b', (SELECT count(*) FROM b), 10, 0,
+       coalesce((SELECT list(id ORDER BY rank) FROM b WHERE rank <= 10), [])
+"""
+
+EXTRA_FIELD_SCHEMA_SQL = """
+WITH objs AS (
+  SELECT extra, timestamp FROM log_messages
+  WHERE extra IS NOT NULL AND json_valid(extra) AND json_type(extra) = 'OBJECT'),
+entries AS (
+  SELECT unnest(json_keys(extra)) AS field_key, extra, timestamp FROM objs),
+typed AS (
+  SELECT field_key, timestamp,
+         CASE json_type(extra, '$."' || replace(field_key, '"', '\\"') || '"')
+           WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'integer' WHEN 'UBIGINT' THEN 'integer'
+           WHEN 'HUGEINT' THEN 'integer' WHEN 'DOUBLE' THEN 'float' WHEN 'BOOLEAN' THEN 'boolean'
+           WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'NULL' THEN 'null'
+         END AS json_type
+  FROM entries)
+SELECT field_key, json_type, count(*) AS messages, min(timestamp) AS first_seen,
+       max(timestamp) AS last_seen
+FROM typed GROUP BY field_key, json_type
+"""
+
+BUILD_TERM_INDEX_SQL = f"""
+WITH t AS (
+  SELECT id, day, 'short_message' AS field, {_sql_text_tokens('short_message')} AS tokens
+  FROM log_messages WHERE short_message IS NOT NULL
+  UNION ALL
+  SELECT id, day, 'full_message' AS field, {_sql_text_tokens('full_message')} AS tokens
+  FROM log_messages WHERE full_message IS NOT NULL),
+p AS (SELECT field, id, day, unnest(tokens) AS term, unnest(range(len(tokens))) AS pos FROM t)
+SELECT field, term, id, day, list(pos ORDER BY pos) AS positions FROM p GROUP BY field, term, id, day
+"""

@@ -33,6 +33,9 @@ PAIRS = [
     (R.lookup_messages_by_id, R.LOOKUP_MESSAGES_BY_ID_SQL),
     (R.retry_duplicate_groups, R.RETRY_DUPLICATE_GROUPS_SQL),
     (R.search_term_index, R.SEARCH_TERM_INDEX_SQL),
+    (R.search_result_summary, R.SEARCH_RESULT_SUMMARY_SQL),
+    (R.extra_field_schema, R.EXTRA_FIELD_SCHEMA_SQL),
+    (R.build_term_index, R.BUILD_TERM_INDEX_SQL),
 ]
 
 
