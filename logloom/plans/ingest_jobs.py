@@ -12,6 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.functions import predicates as P
+from logloom.operators import search as S
 from logloom.operators import stats as ST
 from logloom.session import scratch_dir
 from logloom.sources import gelf as G
@@ -130,3 +132,21 @@ def ingest_json_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     batch = batch or f"lines-{uuid.uuid4().hex[:12]}"
     I.ingest_json_lines(spark, _lines(spark, data_dir), store, rejects, batch, stats)
     return read_messages(spark, store).select("id", "source_line", *I.MESSAGE_OUTPUT[1:])
+
+
+def ingested_store_search(spark: SparkSession, data_dir: str, words: str = "timed",
+                          start="2024-03-10 00:00:00", end="2024-03-20 00:00:00",
+                          limit: int = 10, offset: int = 0,
+                          out_dir: str | None = None) -> DataFrame:
+    """The main search over a store the JSON-lines ingest just wrote.
+
+    Ingests ``gelf_lines`` as one batch, then searches the written store with
+    the time bounds also applied to the ``day`` partition column, so whole
+    day folders outside the range are never listed or read. Columns as in
+    :func:`logloom.operators.search.search`.
+    """
+    store, rejects, stats = _job_dirs(spark, out_dir, "store-search")
+    I.ingest_json_lines(spark, _lines(spark, data_dir), store, rejects, "lines-0", stats)
+    messages = read_messages(spark, store)
+    return S.search(messages, P.text_match("short_message", words), start, end, limit, offset,
+                    prune_days=True)
