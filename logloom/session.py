@@ -102,11 +102,12 @@ def scratch_scope(spark: SparkSession):
 
 
 def _remove_own(spark: SparkSession, path: str) -> None:
-    if path not in _made_here:
+    sc = spark.sparkContext
+    if path not in _made_here or sc._jsc is None:
         return
-    jvm = spark.sparkContext._jvm
+    jvm = sc._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs = hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration())
     fs.delete(hadoop_path, True)
     _made_here.discard(path)
 
