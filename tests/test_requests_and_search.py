@@ -29,6 +29,7 @@ def test_clamp_paging_columns_match(spark):
     assert [tuple(r) for r in df.select(lim, off).collect()] == [u for _, u in PAGING]
 
 
+# Saved-search bodies made up for the tests.
 BODIES = [
     ("ok", {"query": " Timed ", "limit": 5, "offset": 0, "from": "2024-03-01T00:00:00Z"}, None),
     ("zero", {"query": "x", "from": "0001-01-01T00:00:00Z", "to": "0001-01-01T00:00:00Z"}, None),
