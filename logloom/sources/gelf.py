@@ -50,7 +50,7 @@ def with_field_types(df: DataFrame, gelf_col: str = "gelf",
 
     The fields come out of a generator (``inline`` of a one-element array),
     so later filters on the checks stay above it instead of being rewritten
-    into one copy of the field extraction per reference -- which would copy
+    into one copy of the field extraction per use -- which would copy
     a long ``full_message`` many times per row.
     """
     fields = F.try_variant_get(F.col(gelf_col), "$", GELF_FIELDS_STRUCT)

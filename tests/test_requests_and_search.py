@@ -60,7 +60,7 @@ def test_validation_reasons(spark):
 
 def single_request_filter(req) -> F.Column:
     """The predicate of one normalized request, built from the single-search
-    functions (the reference the bulk evaluation must agree with)."""
+    functions, which the bulk evaluation must agree with."""
     query, field, kind = req["query"], req["field"], req["kind"]
     cond = P.time_range(req["from_ts"], req["to_ts"])
     if query == "":
