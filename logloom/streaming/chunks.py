@@ -125,17 +125,21 @@ def _reassemble_state(window_us: int, retention_us: int):
 
 def reassemble_stream(chunks: DataFrame, window_seconds: int = WINDOW_SECONDS,
                       retention_seconds: int = RETENTION_SECONDS,
-                      watermark: str = "5 seconds") -> DataFrame:
+                      watermark: str | None = "5 seconds") -> DataFrame:
     """Stateful reassembly of well-formed chunk rows (``sender, msg_id, seq,
     count, body, payload, received_at``) from a stream.
 
     Output (append): ``sender, received_at, payload, chunks, error`` where a
     null error is a whole payload and ``incomplete`` / ``bad_chunk`` are
-    rejects. ``watermark`` is the tolerated disorder of arrival times.
+    rejects. ``watermark`` is the tolerated disorder of arrival times; pass
+    None when the stream already carries an arrival-time watermark (set on
+    the whole datagram stream, so that every datagram -- not only chunks --
+    moves it forward).
     """
     step = _reassemble_state(window_seconds * 1_000_000, retention_seconds * 1_000_000)
-    return (chunks.withWatermark("received_at", watermark)
-            .groupBy("sender", "msg_id")
+    if watermark is not None:
+        chunks = chunks.withWatermark("received_at", watermark)
+    return (chunks.groupBy("sender", "msg_id")
             .applyInPandasWithState(step, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
                                     GroupStateTimeout.EventTimeTimeout))
 
