@@ -456,15 +456,6 @@ CATCH_ALL_FIELDS = ("version", "host", "short_message", "full_message", "facilit
                     "level", "line")
 
 
-def catch_all_values(extra_col: str | None = "extra") -> list[Column]:
-    """Every value the catch-all field indexes, as string Columns (the extra
-    leaves as one array Column last, when ``extra_col`` is given)."""
-    values = [F.col(f).cast("string") for f in CATCH_ALL_FIELDS]
-    if extra_col:
-        values.append(A.extra_leaf_values(F.col(extra_col)))
-    return values
-
-
 def any_field(words: str | None, operator: str = "any", extra_col: str | None = "extra") -> Column:
     """Search words that name no field, against the catch-all tokens.
 
