@@ -96,7 +96,10 @@ def scratch_scope(spark: SparkSession):
     try:
         yield
     finally:
-        stack.remove(made)
+        for i in range(len(stack) - 1, -1, -1):
+            if stack[i] is made:
+                del stack[i]
+                break
         for path in made:
             _remove_own(spark, path)
 

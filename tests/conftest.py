@@ -32,9 +32,10 @@ def spark():
                             extra_conf={"spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     # Stores and intermediates the jobs under test write are removed at the end.
+    # The session is left running (other fixture instances may share it); it
+    # ends with the test process.
     with scratch_scope(session):
         yield session
-    session.stop()
 
 
 @pytest.fixture(scope="session")
