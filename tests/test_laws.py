@@ -58,3 +58,16 @@ def test_odd_tables_keep_laws(spark):
     tokens = TX.catch_all_tokens(messages)
     assert tokens.count() == n
     assert tokens.filter(F.col("tokens").isNull()).count() == 0
+
+
+def test_vocabulary_estimates_within_five_percent(spark, sf_dir):
+    from logloom.plans import message_reports as R
+
+    messages = read_table(spark, sf_dir, "log_messages")
+    text = TX.message_text_tokens(messages).select("field", F.explode("tokens").alias("t"))
+    catch_all = TX.catch_all_tokens(messages).select(F.lit("_all").alias("field"),
+                                                     F.explode("tokens").alias("t"))
+    exact = {r["field"]: r["n"] for r in text.unionByName(catch_all).groupBy("field")
+             .agg(F.count_distinct("t").alias("n")).collect()}
+    for r in R.approx_vocabulary_size(spark, sf_dir).collect():
+        assert abs(r["distinct_terms"] - exact[r["field"]]) <= 0.05 * exact[r["field"]]
