@@ -125,6 +125,11 @@ def materialize(df, purpose: str):
     intermediate result.
     """
     spark = df.sparkSession
-    path = scratch_dir(spark, purpose)
+    try:
+        path = scratch_dir(spark, purpose)
+    except RuntimeError:
+        # No shared folder is configured: keep the lineage (correct, only
+        # slower, since the branches then recompute ``df``).
+        return df
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
