@@ -10,7 +10,7 @@ become semi/anti joins on the postings instead of re-tokenizing the text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions import analysis as A
@@ -66,6 +66,36 @@ def search_indexed(terms: DataFrame, field: str, words: str, operator: str = "an
     return ids
 
 
+def phrase_indexed(terms: DataFrame, field: str, words: str, id_col: str = "id") -> DataFrame:
+    """Ids of messages whose ``field`` has the words' tokens at consecutive
+    positions, in order, answered from the postings' positions.
+
+    Only postings of the phrase's own terms are read; they are grouped per
+    message into a small term -> positions map (at most one entry per
+    phrase term), and a start position p matches when word i sits at p + i.
+    """
+    tokens = A.analyze_text(words)
+    postings = terms.filter(F.col("field") == F.lit(field))
+    if not tokens:
+        return postings.select(id_col).limit(0)
+    distinct = A.distinct_in_order(tokens)
+    per_message = (postings.filter(F.col("term").isin(distinct))
+                   .groupBy(id_col)
+                   .agg(F.map_from_entries(F.collect_list(F.struct("term", "positions")))
+                        .alias("where")))
+    where = F.col("where")
+    has_all = F.size(where) == len(distinct)
+
+    def at_offset(p: Column) -> Column:
+        cond = F.lit(True)
+        for i, t in enumerate(tokens[1:], start=1):
+            cond = cond & F.array_contains(where[F.lit(t)], p + F.lit(i))
+        return cond
+
+    starts = where[F.lit(tokens[0])]
+    return per_message.filter(has_all & F.exists(starts, at_offset)).select(id_col)
+
+
 def vocabulary_size(tokens: DataFrame, field_col: str = "field", tokens_col: str = "tokens",
                     rsd: float = 0.01) -> DataFrame:
     """``field, distinct_terms``: HyperLogLog++ estimate of distinct tokens

@@ -532,6 +532,18 @@ WHERE list_has_all({_sql_text_tokens('full_message')}, ['timed', 'out'])
 """
 
 
+def index_phrase_matches(spark: SparkSession, data_dir: str,
+                         words: str = "Connection timed-out",
+                         field: str = "short_message") -> DataFrame:
+    """``id`` of messages with the words' tokens adjacent and in order,
+    answered from the term index positions instead of the text."""
+    terms = TI.build_term_table(_messages(spark, data_dir), fields=(field,))
+    return TI.phrase_indexed(terms, field, words)
+
+
+INDEX_PHRASE_MATCHES_SQL = PHRASE_MATCHES_SQL
+
+
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """``field, distinct_terms``: estimated distinct tokens of short_message,
     full_message (text analyzer) and ``_all`` (catch-all)."""

@@ -71,3 +71,13 @@ def test_vocabulary_estimates_within_five_percent(spark, sf_dir):
              .agg(F.count_distinct("t").alias("n")).collect()}
     for r in R.approx_vocabulary_size(spark, sf_dir).collect():
         assert abs(r["distinct_terms"] - exact[r["field"]]) <= 0.05 * exact[r["field"]]
+
+
+def test_indexed_phrases_equal_direct_phrases(spark, sf_dir):
+    messages = read_table(spark, sf_dir, "log_messages")
+    for field, words in [("short_message", "connection timed out"), ("full_message", "timed out"),
+                         ("short_message", "out connection"), ("full_message", "a a")]:
+        terms = TI.build_term_table(messages, fields=(field,))
+        direct = {r["id"] for r in messages.filter(P.phrase(field, words)).select("id").collect()}
+        indexed = {r["id"] for r in TI.phrase_indexed(terms, field, words).collect()}
+        assert direct == indexed, (field, words)

@@ -36,6 +36,7 @@ PAIRS = [
     (R.search_result_summary, R.SEARCH_RESULT_SUMMARY_SQL),
     (R.extra_field_schema, R.EXTRA_FIELD_SCHEMA_SQL),
     (R.build_term_index, R.BUILD_TERM_INDEX_SQL),
+    (R.index_phrase_matches, R.INDEX_PHRASE_MATCHES_SQL),
 ]
 
 
