@@ -4,17 +4,33 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.llm.mixing import mix_sources
 from logloom.llm.packing import pack_documents
 from logloom.llm.simhash import simhash_groups
+from logloom.llm.toxicity import score_toxicity, train_toxicity
+from logloom.llm.url_filter import judge_urls, labelled_urls, train_url_classifier
 from logloom.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
+URL_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
+
+
+def id_remainder(folds: int) -> Column:
+    """The remainder by which documents are kept from training: crc32 of the id as text."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
 def tokenizer_path() -> str:
     """The word tokenizer in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -35,3 +51,18 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and its group of near copies."""
     return simhash_groups(read_table(spark, data_dir, "documents"))
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    classifier = train_url_classifier(labelled_urls(spark))
+    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES, classifier)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learnt from four fifths of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").filter(id_remainder(5) != 0)
+    scores = score_toxicity(docs, train_toxicity(docs, labels))
+    return scores.select("doc_id", (id_remainder(5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))

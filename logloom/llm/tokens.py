@@ -20,7 +20,7 @@ _PLAIN = re.compile(f"([{_LETTERS}]+)([.,;:!?]*)")
 _SENTENCE_END = (b".", b"!", b"?", "。".encode(), "！".encode(), "？".encode(), "…".encode())
 
 
-class _Numbers(dict):
+class Numbers(dict):
     """Numbers what it is asked for, in the order of the first question."""
 
     def __init__(self):
@@ -51,7 +51,7 @@ class WordTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self.words, self.parts = _Numbers(), _Numbers()
+        self.words, self.parts = Numbers(), Numbers()
         self.word_parts = np.zeros((0, 2), np.int32)
         self.ends = np.zeros(0, bool)
         self.ids, self.used = np.zeros(1 << 16, np.uint32), 0
