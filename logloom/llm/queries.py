@@ -7,11 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.llm.code_search import nearest_codes, sign_code
 from logloom.llm.mixing import mix_sources
 from logloom.llm.packing import pack_documents
 from logloom.llm.simhash import simhash_groups
 from logloom.llm.toxicity import score_toxicity, train_toxicity
 from logloom.llm.url_filter import judge_urls, labelled_urls, train_url_classifier
+from logloom.llm.vector_copies import vector_groups
 from logloom.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -66,3 +68,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = score_toxicity(docs, train_toxicity(docs, labels))
     return scores.select("doc_id", (id_remainder(5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's links to near ones and its group."""
+    return vector_groups(read_table(spark, data_dir, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten embeddings nearest in sign bits to each whose id is divisible by 100."""
+    codes = read_table(spark, data_dir, "embeddings").filter("embedding is not null").select(
+        F.col("vec_id").alias("id"), sign_code(F.col("embedding")).alias("code"))
+    return nearest_codes(codes, codes.filter(F.col("id") % 100 == 0))
