@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.llm.code_search import nearest_codes, sign_code
+from logloom.llm.language_model import score_texts
+from logloom.llm.license_scan import scan_licenses
 from logloom.llm.mixing import mix_sources
 from logloom.llm.packing import pack_documents
 from logloom.llm.simhash import simhash_groups
@@ -80,3 +82,24 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     codes = read_table(spark, data_dir, "embeddings").filter("embedding is not null").select(
         F.col("vec_id").alias("id"), sign_code(F.col("embedding")).alias("code"))
     return nearest_codes(codes, codes.filter(F.col("id") % 100 == 0))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence labels of every document, with the places of fixed phrases."""
+    found = scan_licenses(read_table(spark, data_dir, "documents"))
+    phrases = F.col("phrases")
+    fixed = F.array_sort(F.array_distinct(phrases["label"]))
+    return found.select(
+        "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(phrases["position"]).alias("first_word"),
+        F.array_max(phrases["position"]).alias("last_word"),
+        F.array_join(fixed, ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(fixed, F.col("notices"))), ",").alias("labels"),
+        "score")
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability, learnt from nine tenths of the documents."""
+    scores = score_texts(read_table(spark, data_dir, "documents"), id_remainder(10) != 0)
+    return scores.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
