@@ -136,18 +136,21 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, mix_share: float = MIX_SHARE,
                          taken.cast("long").alias("taken"))
 
 
-def mixed_copies(docs: DataFrame, mix: DataFrame, seed: int = SEED) -> DataFrame:
-    """``docs`` as the mix takes them: each row as often as ``taken`` holds its size.
+def draw_mix(docs: DataFrame, weights=WEIGHTS, mix_share: float = MIX_SHARE,
+             seed: int = SEED) -> DataFrame:
+    """The rows of ``docs`` as the mix takes them, with all their columns.
 
-    What is taken of part of a document becomes a whole copy with that
-    probability, by a seeded draw, so that no text is cut. ``mix`` is the
-    result of :func:`mix_sources` for the same rows, whose ``doc_id`` is
-    unique. A document without words is never taken.
+    A row comes as often as the words that the mix takes of it hold its size.
+    What is left over becomes one more whole copy with that probability, by a
+    seeded draw, so that no text is cut. A row without words is never taken.
     """
-    share = F.col("taken") / F.greatest("size", F.lit(1))
+    key = F.xxhash64("doc_id", "text")
+    mix = mix_sources(docs.select(key.alias("doc_id"), "text", "source"), weights, mix_share,
+                      seed=seed)
     draw = F.pmod(F.xxhash64(F.lit(seed + 2), "doc_id"), F.lit(1 << 20)) / float(1 << 20)
-    copies = mix.select(F.col("doc_id").alias("_id"), F.floor(share + draw).cast("int")
-                        .alias("_copies")).filter("_copies > 0")
-    return (docs.join(copies, F.col("doc_id") == F.col("_id"))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*(docs[c] for c in docs.columns)))
+    copies = F.floor(F.col("taken") / F.greatest("size", F.lit(1)) + draw)
+    taken = mix.filter("taken > 0").groupBy(F.col("doc_id").alias("_key")).agg(
+        F.max(copies).cast("int").alias("_copies")).filter("_copies > 0")
+    turns = F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_turn")
+    return docs.join(taken, key == F.col("_key")).select(
+        *(docs[name] for name in docs.columns), turns).drop("_turn")

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.llm.components import components
@@ -173,3 +173,24 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     named = grouped.join(smallest, "component").select(F.col("code").alias("_code"), "component_id")
     return codes.join(named, F.col("code") == F.col("_code")).select(
         "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def row_key() -> Column:
+    """A number that tells rows of a document table apart by their id and text, nulls included."""
+    return F.xxhash64("doc_id", "text")
+
+
+def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
+                     max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """One row of each near-copy group of ``docs``, with all its columns.
+
+    Rows are told apart by id and text, so rows without an id, or with the same
+    one but another text, are judged on their own. Of repeated rows one stays.
+    """
+    groups = simhash_groups(docs.select(row_key().alias("doc_id"), "text"), shingle_words,
+                            max_distance)
+    copies = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("_copy")).distinct()
+    left = docs.join(copies, row_key() == F.col("_copy"), "left_anti")
+    same = Window.partitionBy(row_key()).orderBy(row_key())
+    place = F.row_number().over(same)
+    return left.select("*", place.alias("_place")).filter("_place = 1").drop("_place")
