@@ -66,10 +66,13 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
 def url_ngrams(host: Column, path: Column) -> Column:
     """Character n-grams of host and path, each marked with the part it is from."""
     def grams(text: Column, mark: str, n: int) -> Column:
+        # Zipping the text with itself, shifted, takes one pass however long it is.
         letters = F.split(F.concat(F.lit("^"), text, F.lit("$")), "")
-        starts = F.when(F.size(letters) >= n, F.sequence(F.lit(1), F.size(letters) - n + 1))
-        return F.transform(F.coalesce(starts, F.array().cast("array<int>")), lambda i: F.concat(
-            F.lit(mark), *(F.element_at(letters, i + k) for k in range(n))))
+        joined = letters
+        for shift in range(2, n + 1):
+            joined = F.zip_with(joined, F.slice(letters, shift, F.length(text) + 2),
+                                lambda left, right: F.concat(left, right))
+        return F.transform(F.filter(joined, F.isnotnull), lambda gram: F.concat(F.lit(mark), gram))
 
     return F.concat(*(grams(text, mark, n) for text, mark in ((host, "h"), (path, "p"))
                       for n in NGRAM_LENGTHS))
