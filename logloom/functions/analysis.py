@@ -26,8 +26,11 @@ from pyspark.sql import functions as F
 POSSESSIVE_PATTERN = r"(\p{L})'s([^\p{L}\p{M}\p{N}]|$)"
 # One text token: a maximal run of letters, marks and digits.
 TEXT_TOKEN_PATTERN = r"[\p{L}\p{M}\p{N}]+"
-# One standard token (catch-all and alternative analyzer).
-STANDARD_TOKEN_PATTERN = r"(?:\p{L}+(?:[.':]\p{L}+)*|\p{N}+(?:[.,;']\p{N}+)*|[_\p{M}]+)+"
+# One standard token (catch-all and alternative analyzer). The quantifiers are
+# possessive: they never give back what they took, so the matcher needs no
+# stack, however long a token is.
+STANDARD_TOKEN_PATTERN = (r"(?:\p{L}++(?:[.':]\p{L}++)*+|\p{N}++(?:[.,;']\p{N}++)*+"
+                          r"|[_\p{M}]++)++")
 
 # English stop words removed by the alternative analyzer.
 ENGLISH_STOP_WORDS = (
@@ -85,9 +88,9 @@ def extra_leaf_values(extra_json, parsed: Column | None = None) -> Column:
     # Scanning left to right, each match consumes a whole key (ending in
     # ':'), a whole string value (in quotes) or a bare number / true /
     # false, so a match never starts inside a string.
-    leaf = (r"\"(?:[^\"\\]|\\.)*\"\s*:"
-            r"|\"(?:[^\"\\]|\\.)*\""
-            r"|-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false")
+    string = r"\"[^\"\\]*+(?:\\.[^\"\\]*+)*+\""
+    leaf = (string + r"\s*:|" + string + r"|"
+            r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false")
     text = _col(extra_json)
     matches = F.filter(F.regexp_extract_all(text, F.lit(leaf), 0), lambda m: ~m.endswith(":"))
 

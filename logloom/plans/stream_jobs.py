@@ -19,13 +19,14 @@ from logloom.sources.tables import read_table
 from logloom.streaming import ingest as SI
 from logloom.streaming import monitors as SM
 
-LINES_FILE = "gelf_lines.parquet"
+# A pattern, since a stream accepts a single file only as the match of one.
+LINES_TABLE = "gelf_lines.parqu?t"
 MESSAGE_COLUMNS = ("id", "source_line", "version", "host", "short_message", "full_message",
                    "timestamp", "level", "facility", "file", "line", "extra", "day")
 
 
 def _lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SI.stream_gelf_lines(spark, data_dir, name_glob=LINES_FILE)
+    return SI.stream_gelf_lines(spark, f"{data_dir.rstrip('/')}/{LINES_TABLE}")
 
 
 def _run(query) -> None:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logloom.functions.json_text import with_json_object
 from logloom.functions.predicates import is_integer_type, is_number_type
 
 GELF_STRING_FIELDS = ("version", "host", "short_message", "full_message", "facility", "file")
@@ -34,10 +35,6 @@ GELF_FIELDS_STRUCT = ("struct<" + ", ".join(
     f"{n}:variant" for n in (*GELF_STRING_FIELDS, *GELF_INTEGER_FIELDS, "timestamp")) + ">")
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "variant")
-
-
 def _type_col(name: str) -> str:
     return f"_type_{name}"
 
@@ -60,6 +57,11 @@ def with_field_types(df: DataFrame, gelf_col: str = "gelf",
                                 for n in names])
 
 
+def exact_seconds() -> Column:
+    """The record's timestamp with all its digits, or null if it is no number."""
+    return F.try_variant_get(F.col("_f_timestamp"), "$", "decimal(38,18)")
+
+
 def gelf_error(text: Column, gelf: Column) -> Column:
     """The first reason a cleaned JSON text is not a usable GELF record, or null.
 
@@ -72,19 +74,17 @@ def gelf_error(text: Column, gelf: Column) -> Column:
         t = F.col(_type_col(name))
         return t.isNotNull() & (t != F.lit("VOID"))
 
-    is_object = (gelf.isNotNull() & F.schema_of_variant(gelf).startswith("OBJECT")
-                 & text.endswith("}"))
     bad_field = F.lit(False)
     for name in GELF_STRING_FIELDS:
         bad_field = bad_field | (present(name) & (F.col(_type_col(name)) != "STRING"))
     for name in GELF_INTEGER_FIELDS:
         bad_field = bad_field | (present(name) & ~is_integer_type(F.col(_type_col(name))))
-    seconds = F.try_variant_get(F.col("_f_timestamp"), "$", "decimal(38,6)")
+    seconds = exact_seconds()
     bad_ts = present("timestamp") & ~(
         is_number_type(F.col(_type_col("timestamp")))
         & seconds.isNotNull() & (seconds >= 0) & (seconds <= MAX_UNIX_SECONDS))
     return (F.when(text == "", F.lit("empty"))
-            .when(~is_object, F.lit("bad_json"))
+            .when(gelf.isNull(), F.lit("bad_json"))
             .when(bad_field, F.lit("bad_field"))
             .when(bad_ts, F.lit("bad_timestamp")))
 
@@ -99,7 +99,7 @@ def parse_gelf(df: DataFrame, text_col: str = "value", keep: tuple[str, ...] = (
     where ``error`` is null.
     """
     text = clean_json_text(F.col(text_col))
-    staged = df.select(*keep, text.alias("_text")).withColumn("gelf", F.try_parse_json("_text"))
+    staged = with_json_object(df.select(*keep, text.alias("_text")), "_text", "gelf")
     staged = with_field_types(staged)
     checked = staged.withColumn("error", gelf_error(F.col("_text"), F.col("gelf")))
     v = F.col("gelf")
@@ -116,7 +116,9 @@ def parse_gelf(df: DataFrame, text_col: str = "value", keep: tuple[str, ...] = (
         s("host").alias("host"),
         s("short_message").alias("short_message"),
         s("full_message").alias("full_message"),
-        F.try_variant_get(field("timestamp"), "$", "decimal(20,6)").alias("timestamp"),
+        # Cut to microseconds; a plain cast would round up into the next second.
+        (F.floor(exact_seconds() * 1_000_000).cast("decimal(26,0)") / 1_000_000)
+        .try_cast("decimal(20,6)").alias("timestamp"),
         F.try_variant_get(field("level"), "$", "bigint").alias("level"),
         s("facility").alias("facility"),
         s("file").alias("file"),

@@ -1,160 +1,87 @@
-"""Chunk reassembly across micro-batches, with state in the checkpoint.
+"""Chunk reassembly across micro-batches.
 
-Chunks are grouped by ``(sender, message id)`` with
-``applyInPandasWithState``. A group's window is measured in arrival time:
-the watermark on ``received_at`` decides when ``first_at + 5 s`` has passed.
-A group is emitted as soon as every sequence number is present; a group
-still incomplete when its window passes becomes an ``incomplete`` reject.
-Decided groups leave a small tombstone until ``first_at + retention`` so that
-late copies and stragglers are absorbed instead of opening a new group.
+Chunks whose group is not decided yet wait in a small table beside the
+stream's checkpoint. Each micro-batch adds its own chunks, and runs the same
+reassembly on them as a batch job does. A complete group is passed on at once. An
+incomplete one is given up when datagrams have arrived that are later than its
+window by ``patience`` seconds; until then pieces from a slow relay still join it. No
+chunk is dropped for being late.
 
-Only chunk datagrams pass through this state; whole datagrams never wait.
+The keys of decided groups are remembered, so further copies of their chunks
+do not open them again, however late they come.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-# Python workers may not have this package installed: ship the state
-# function with the tasks.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-WINDOW_SECONDS = 5
-RETENTION_SECONDS = 3600
-
-OUTPUT_SCHEMA = T.StructType([
-    T.StructField("sender", T.StringType()),
-    T.StructField("received_at", T.TimestampType()),
-    T.StructField("payload", T.BinaryType()),
-    T.StructField("chunks", T.IntegerType()),
-    T.StructField("error", T.StringType()),
-])
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("first_at_us", T.LongType()),
-    T.StructField("first_payload", T.BinaryType()),
-    T.StructField("group_count", T.IntegerType()),
-    T.StructField("done", T.BooleanType()),
-    T.StructField("seqs", T.ArrayType(T.IntegerType())),
-    T.StructField("bodies", T.ArrayType(T.BinaryType())),
-])
-
-
-def _micros(ts) -> int:
-    return int(pd.Timestamp(ts).value // 1000)
-
 
-def _reassemble_state(window_us: int, retention_us: int):
-    def step(key, batches, state):
-        sender = key[0]
-        if state.hasTimedOut:
-            first_at_us, first_payload, group_count, done, seqs, bodies = state.get
-            if not done:
-                # Window passed without every piece: give the group up.
-                yield pd.DataFrame({
-                    "sender": [sender],
-                    "received_at": [pd.Timestamp(first_at_us * 1000)],
-                    "payload": [first_payload], "chunks": [group_count],
-                    "error": ["incomplete"]})
-                forget_ms = (first_at_us + retention_us) // 1000
-                if forget_ms <= state.getCurrentWatermarkMs():
-                    state.remove()
-                else:
-                    state.update((first_at_us, first_payload, group_count, True, [], []))
-                    state.setTimeoutTimestamp(forget_ms)
-            else:
-                state.remove()
-            return
-
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values(["received_at", "seq", "payload"], kind="stable")
-        out = []
-        if state.exists:
-            first_at_us, first_payload, group_count, done, seqs, bodies = state.get
-            pieces = dict(zip(seqs or [], bodies or []))
-        else:
-            first = rows.iloc[0]
-            first_at_us = _micros(first["received_at"])
-            first_payload = bytes(first["payload"])
-            group_count = int(first["count"])
-            done = False
-            pieces = {}
-        for r in rows.itertuples(index=False):
-            if int(r.count) != group_count:
-                out.append((sender, r.received_at, bytes(r.payload), None, "bad_chunk"))
-                continue
-            if done or _micros(r.received_at) > first_at_us + window_us:
-                continue
-            pieces.setdefault(int(r.seq), bytes(r.body))
-            if len(pieces) == group_count:
-                payload = b"".join(pieces[s] for s in sorted(pieces))
-                out.append((sender, pd.Timestamp(first_at_us * 1000), payload, group_count, None))
-                done = True
-                pieces = {}
-        watermark_ms = state.getCurrentWatermarkMs()
-        deadline_ms = (first_at_us + window_us) // 1000
-        if not done and deadline_ms <= watermark_ms:
-            # The window already passed (a straggler reopened the group).
-            out.append((sender, pd.Timestamp(first_at_us * 1000), first_payload, group_count,
-                        "incomplete"))
-            done = True
-        if done:
-            forget_ms = (first_at_us + retention_us) // 1000
-            if forget_ms <= watermark_ms:
-                state.remove()
-            else:
-                state.update((first_at_us, first_payload, group_count, True, [], []))
-                state.setTimeoutTimestamp(forget_ms)
-        else:
-            order = sorted(pieces)
-            state.update((first_at_us, first_payload, group_count, False, order,
-                          [pieces[s] for s in order]))
-            state.setTimeoutTimestamp(deadline_ms)
-        if out:
-            yield pd.DataFrame(out, columns=["sender", "received_at", "payload", "chunks", "error"])
-
-    return step
-
-
-def reassemble_stream(chunks: DataFrame, window_seconds: int = WINDOW_SECONDS,
-                      retention_seconds: int = RETENTION_SECONDS,
-                      watermark: str | None = "5 seconds") -> DataFrame:
-    """Stateful reassembly of well-formed chunk rows (``sender, msg_id, seq,
-    count, body, payload, received_at``) from a stream.
-
-    Output (append): ``sender, received_at, payload, chunks, error`` where a
-    null error is a whole payload and ``incomplete`` / ``bad_chunk`` are
-    rejects. ``watermark`` is the tolerated disorder of arrival times; pass
-    None when the stream already carries an arrival-time watermark (set on
-    the whole datagram stream, so that every datagram -- not only chunks --
-    moves it forward).
+from logloom.session import materialize
+from logloom.sources import wire as W
+
+PATIENCE_SECONDS = 600
+GROUP = ["sender", "msg_id"]
+CHUNK_COLUMNS = [*GROUP, "seq", "count", "body", "payload", "received_at"]
+
+
+def _slot(state_path: str, batch_id: int) -> str:
+    """The waiting chunks after a micro-batch; a replay finds the state before it intact."""
+    return f"{state_path}/waiting-{batch_id % 2}"
+
+
+def settle_datagrams(datagrams: DataFrame, batch_id: int, state_path: str,
+                     patience: int = PATIENCE_SECONDS) -> DataFrame:
+    """Units (see :func:`logloom.sources.wire.decided_units`) that micro-batch
+    ``batch_id`` decides. Micro-batches run one after the other from 0."""
+    spark = datagrams.sparkSession
+    classified = W.classify_datagrams(datagrams)
+    latest = datagrams.agg(F.max("received_at").alias("latest"))
+    waiting = classified.filter("chunk_ok").select(*CHUNK_COLUMNS)
+    wrong = None
+    if batch_id > 0:
+        before = spark.read.parquet(_slot(state_path, batch_id - 1))
+        latest = latest.unionByName(before.agg(F.max("latest").alias("latest")))
+        known = spark.read.parquet(f"{state_path}/decided").filter(F.col("batch") < batch_id)
+        known = known.join(waiting.select(*GROUP).distinct(), GROUP, "left_semi").select(
+            *GROUP, "group_count")
+        # A copy for a decided group only counts where it contradicts the group.
+        wrong = waiting.join(known, GROUP).filter("count != group_count").select(
+            "sender", "received_at", "payload", F.lit(None).cast("int").alias("chunks"),
+            F.lit("bad_chunk").alias("error"))
+        waiting = waiting.join(known, GROUP, "left_anti").unionByName(
+            before.filter("sender is not null").select(*CHUNK_COLUMNS))
+    horizon = latest.agg(F.max("latest").alias("latest")).first()["latest"]
+    late = F.col("first_at") + F.expr(f"INTERVAL {W.CHUNK_WINDOW_SECONDS + patience} SECONDS")
+    settled = _settle(waiting, late < F.lit(horizon), batch_id, state_path, horizon)
+    units = W.single_units(classified).unionByName(settled)
+    return units if wrong is None else units.unionByName(wrong)
+
+
+def give_up_waiting(spark: SparkSession, state_path: str) -> DataFrame:
+    """The ``incomplete`` rejects of all groups that still wait.
+
+    For a capture that has ended; a live stream gives them up by itself.
     """
-    step = _reassemble_state(window_seconds * 1_000_000, retention_seconds * 1_000_000)
-    if watermark is not None:
-        chunks = chunks.withWatermark("received_at", watermark)
-    return (chunks.groupBy("sender", "msg_id")
-            .applyInPandasWithState(step, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
-
-
-def split_datagram_stream(datagrams: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``(whole, chunks, malformed)`` from a datagram stream, with no state:
-    whole datagrams (``chunks`` 0), well-formed chunk rows, and malformed
-    chunks as ``bad_chunk`` rejects."""
-    from logloom.sources.wire import classify_datagrams
-
-    c = classify_datagrams(datagrams)
-    whole = c.filter(~F.col("is_chunk")).select(
-        "sender", "received_at", "payload", F.lit(0).alias("chunks"))
-    chunks = c.filter("chunk_ok").select("sender", "msg_id", "seq", "count", "body", "payload",
-                                         "received_at")
-    malformed = c.filter(F.col("is_chunk") & ~F.col("chunk_ok")).select(
-        "sender", "received_at", "payload", F.lit("bad_chunk").alias("error"))
-    return whole, chunks, malformed
+    states = spark.read.parquet(f"{state_path}/waiting-*")
+    number = states.agg(F.max("number")).first()[0]
+    last = states.filter(F.col("number") == number)
+    horizon = last.agg(F.max("latest")).first()[0]
+    waiting = last.filter("sender is not null").select(*CHUNK_COLUMNS)
+    return _settle(waiting, F.lit(True), number + 1, state_path, horizon)
+
+
+def _settle(waiting: DataFrame, give_up, batch_id: int, state_path: str, horizon) -> DataFrame:
+    """Units of the groups that are complete or given up; writes the state after it."""
+    spark = waiting.sparkSession
+    members = materialize(W.chunk_members(waiting), "chunk-members")
+    groups = materialize(W.chunk_groups(members).withColumn(
+        "decided", F.col("complete") | F.coalesce(give_up, F.lit(False))), "chunk-groups")
+    decided = groups.filter("decided")
+    decided.select(*GROUP, "group_count").write.mode("overwrite").option(
+        "partitionOverwriteMode", "static").parquet(f"{state_path}/decided/batch={batch_id}")
+    # One row without a chunk carries the latest arrival on.
+    mark = spark.range(1).select(F.lit(horizon).cast("timestamp").alias("latest"))
+    left = members.join(groups.filter("not decided").select(*GROUP), GROUP, "left_semi")
+    left.select(*CHUNK_COLUMNS).unionByName(mark, allowMissingColumns=True).withColumn(
+        "number", F.lit(batch_id).cast("long")).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(_slot(state_path, batch_id))
+    return W.group_units(decided)

@@ -13,6 +13,7 @@ import zlib
 
 from pyspark.sql import functions as F
 
+from logloom.functions import analysis as A
 from logloom.sources import documents as D
 from logloom.sources import gelf as G
 from logloom.sources import ingest as I
@@ -101,7 +102,7 @@ def test_reassembly_out_of_order_repeats_and_missing(spark):
                    for r in W.reassemble_chunks(df).collect())
     assert whole == [("s1", payload, 3), ("s3", b'{"short_message": "plain"}', 0),
                      ("s3", b'{"short_message": "plain"}', 0)]
-    rejects = sorted((r["sender"], r["error"]) for r in W.wire_rejects(df).collect())
+    rejects = sorted((r["sender"], r["error"]) for r in W.decided_units(df).filter('error is not null').collect())
     assert rejects == [("s2", "incomplete"), ("s4", "bad_chunk"), ("s4", "bad_chunk")]
 
 
@@ -111,7 +112,7 @@ def test_late_chunk_leaves_group_incomplete(spark):
     df = spark.createDataFrame([(a, T0, "s"), (b, T0 + dt.timedelta(seconds=6), "s")],
                                "payload binary, received_at timestamp, sender string")
     assert W.reassemble_chunks(df).count() == 0
-    assert [r["error"] for r in W.wire_rejects(df).collect()] == ["incomplete"]
+    assert [r["error"] for r in W.decided_units(df).filter('error is not null').collect()] == ["incomplete"]
 
 
 def test_plain_gzip_zlib_give_the_same_text(spark):
@@ -148,7 +149,7 @@ def test_encode_chunk_shuffle_ingest_round_trip(spark):
     got = sorted((m["host"], m["short_message"], json.loads(m["extra_json"])["n"]) for m in messages)
     want = sorted((r["host"], r["short_message"], r["_n"]) for r in originals)
     assert got == want
-    assert I.datagram_rejects(df, decoded).count() == 0
+    assert I.unit_rejects(decoded).count() == 0
 
 
 def test_documents_round_trip(spark):
@@ -176,3 +177,28 @@ def test_bad_documents_are_skipped(spark):
             ("time", '{"timestamp": "2024/03/01 00:00:00"}')]
     df = spark.createDataFrame(rows, "id string, document string")
     assert [r["id"] for r in D.from_documents(df).collect()] == ["ok"]
+
+
+def test_only_one_json_object_is_a_record(spark):
+    texts = {
+        '{"host":"a"}\n': None, '{"host":"a"} {"host":"b"}': "bad_json", '{"host":"a"}x}': "bad_json",
+        '{"host":"a"}],[{"b":1}': "bad_json", '{"host":"a"},{"b":1}': "bad_json",
+        '{"host":"a","host":"b"}': "bad_json", '{"_x":{"b":1,"b":2}}': None, '[{"host":"a"}]': "bad_json",
+        '{"_x":[{"b":1} ]}': None, "": "empty", '{"timestamp":1704067207.9999999}': None,
+    }
+    rows = G.parse_gelf(spark.createDataFrame([(t,) for t in texts], "value string"),
+                        keep=("value",))
+    found = {r["value"]: r for r in rows.drop("gelf").collect()}
+    assert {t: r["error"] for t, r in found.items()} == texts
+    good = G.normalize_messages(rows.filter("value like '%999%'"), None)
+    assert good.select(F.date_format("timestamp", "ss")).first()[0] == "07"
+
+
+def test_long_tokens_do_not_exhaust_the_matcher(spark):
+    texts = ["a1" * 15_000, "a.b:c'" * 5_000 + "d", "x_" * 15_000]
+    table = spark.createDataFrame([(t, json.dumps({"k": t + '"' * 9_000})) for t in texts],
+                                  "text string, extra string")
+    for row in table.select("text", A.standard_token_list("text").alias("tokens"),
+                            A.extra_leaf_values("extra").alias("leaves")).collect():
+        assert row["tokens"] == A.analyze_standard(row["text"])
+        assert row["leaves"] == [row["text"] + '"' * 9_000]
