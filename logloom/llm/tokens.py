@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 
 # Words a worker remembers; beyond it the memory is emptied and refilled.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 400_000
 
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _PLAIN = re.compile(f"([{_LETTERS}]+)([.,;:!?]*)")
