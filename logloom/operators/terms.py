@@ -10,12 +10,15 @@ become semi/anti joins on the postings instead of re-tokenizing the text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions import analysis as A
 from logloom.operators.text import field_values
 from logloom.schema import TEXT_FIELDS
+from logloom.sources.store import drop_partitions
 
 
 def build_term_table(df: DataFrame, fields=TEXT_FIELDS, id_col: str = "id",
@@ -33,11 +36,26 @@ def build_term_table(df: DataFrame, fields=TEXT_FIELDS, id_col: str = "id",
             .select("field", "term", id_col, F.col(day_col).alias("day"), "positions"))
 
 
-def write_term_table(terms: DataFrame, path: str) -> None:
-    """Write postings partitioned by field and day (dynamic overwrite, so
-    re-indexing a day replaces its postings)."""
-    (terms.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("field", "day").parquet(path))
+INDEX_KEYS = (("day", "DATE"), ("field", "STRING"), ("batch", "STRING"))
+
+
+def write_term_table(terms: DataFrame, path: str, batch: str = "all") -> None:
+    """Write the postings of one batch of messages, replacing its earlier ones.
+
+    Each day and field is sorted by term, with a bloom filter on it, so that a
+    search for a few words reads few row groups.
+    """
+    (terms.withColumn("batch", F.lit(batch)).hint("rebalance", "day", "field")
+     .sortWithinPartitions("day", "field", "batch", "term")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("parquet.bloom.filter.enabled#term", "true")
+     .partitionBy(*(name for name, _ in INDEX_KEYS)).parquet(path))
+
+
+def expire_terms(spark: SparkSession, path: str, first_day: dt.date) -> None:
+    """Drop the postings of all days before ``first_day`` from the index at ``path``."""
+    old = spark.read.parquet(path).filter(F.col("day") < F.lit(first_day)).select("day").distinct()
+    drop_partitions(spark, path, [(row["day"],) for row in old.collect()], INDEX_KEYS)
 
 
 def search_indexed(terms: DataFrame, field: str, words: str, operator: str = "any",

@@ -508,7 +508,7 @@ def extra_field_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_term_index(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """``field, term, id, day, positions``: the postings of both text fields,
-    written partitioned by field and day (to ``out_path``, or a fresh folder
+    written partitioned by day and field (to ``out_path``, or a fresh folder
     under the shared checkpoint folder); returns the written table."""
     terms = TI.build_term_table(_messages(spark, data_dir))
     out_path = out_path or scratch_dir(spark, "term-index")
@@ -520,8 +520,8 @@ def search_term_index(spark: SparkSession, data_dir: str, words: str = "Timed OU
                       field: str = "full_message", operator: str = "all",
                       exclude: str | None = "lease") -> DataFrame:
     """``id`` of messages whose field has the words (and not ``exclude``),
-    answered from the term index."""
-    terms = TI.build_term_table(_messages(spark, data_dir), fields=(field,))
+    answered from the written term index."""
+    terms = build_term_index(spark, data_dir)
     return TI.search_indexed(terms, field, words, operator, exclude)
 
 
@@ -536,8 +536,8 @@ def index_phrase_matches(spark: SparkSession, data_dir: str,
                          words: str = "Connection timed-out",
                          field: str = "short_message") -> DataFrame:
     """``id`` of messages with the words' tokens adjacent and in order,
-    answered from the term index positions instead of the text."""
-    terms = TI.build_term_table(_messages(spark, data_dir), fields=(field,))
+    answered from the written index's positions instead of the text."""
+    terms = build_term_index(spark, data_dir)
     return TI.phrase_indexed(terms, field, words)
 
 
