@@ -41,8 +41,8 @@ def start_saved_search_counts(lines: DataFrame, requests: DataFrame, out_path: s
         with scratch_scope(batch_df.sparkSession):
             parsed = I.decode_json_lines(batch_df)
             messages = I.line_messages(parsed)
-            pairs = RQ.match_pairs(messages, requests)
-            counts = pairs.groupBy("request_id").agg(F.count(F.lit(1)).alias("matches"))
+            counts = RQ.search_totals(messages, requests).filter("total > 0").select(
+                "request_id", F.col("total").alias("matches"))
             _write_delta(counts, out_path, batch_id)
 
     return _start(lines, handle, checkpoint, trigger, available_now, name)

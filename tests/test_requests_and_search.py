@@ -100,10 +100,10 @@ def single_request_filter(req) -> F.Column:
 def test_bulk_totals_and_pages_equal_single_searches(spark, sf_dir):
     messages = read_table(spark, sf_dir, "log_messages")
     requests = RQ.normalize_requests(read_table(spark, sf_dir, "search_requests"))
-    pairs = RQ.match_pairs(messages, requests)
-    totals = {r["request_id"]: r["total"] for r in RQ.request_totals(pairs, requests).collect()}
+    found, totals = RQ.search_many(messages, requests)
+    totals = {r["request_id"]: r["total"] for r in totals.collect()}
     pages = {}
-    for r in RQ.request_pages(pairs, requests).collect():
+    for r in found.collect():
         pages.setdefault(r["request_id"], []).append((r["rank"], r["id"]))
     for req in requests.collect():
         cond = single_request_filter(req)
@@ -118,7 +118,7 @@ def test_approx_totals_within_five_percent(spark, sf_dir):
     messages = read_table(spark, sf_dir, "log_messages")
     requests = RQ.normalize_requests(read_table(spark, sf_dir, "search_requests"))
     exact = {r["request_id"]: r["total"]
-             for r in RQ.request_totals(RQ.match_pairs(messages, requests), requests).collect()}
+             for r in RQ.search_totals(messages, requests).collect()}
     for r in RQ.approx_request_totals(messages, requests).collect():
         total = exact[r["request_id"]]
         assert abs(r["estimate"] - total) <= 0.05 * total
@@ -155,3 +155,31 @@ def test_time_bounds_reach_the_parquet_scan(spark, sf_dir):
     df = S.matching(messages, None, "2024-03-10 00:00:00", "2024-03-20 00:00:00").select("id")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "timestamp" in plan.split("PushedFilters")[1][:400]
+
+
+def test_paging_and_bodies_at_their_limits(spark):
+    bodies = {
+        '{"query":"a","offset":9223372036854775807}\n': None, '{"offset":1' + "0" * 30 + "}": None,
+        '{"limit":-99999999999999999999}': None, '{"query":"a"} {"query":"b"}': "bad_json", "null": "bad_json",
+    }
+    table = spark.createDataFrame([(b, b) for b in bodies], "request_id string, body string")
+    assert {r["request_id"]: r["reason"] for r in RQ.validate_requests(table).collect()} == bodies
+    pages = {(r["page_limit"], r["page_offset"]) for r in RQ.normalize_requests(table).collect()}
+    assert pages == {(100, 900), (100, 0)}
+
+
+def test_blank_searches_on_the_days_of_their_bounds(spark):
+    times = ["2024-03-01 00:00:00", "2024-03-01 12:00:00", "2024-03-02 00:00:00", "2024-03-03 23:59:59"]
+    messages = spark.createDataFrame([(str(i), t) for i, t in enumerate(times)], "id string, t string").selectExpr(
+        "id", "timestamp(t) as timestamp", *(f"cast(null as string) {c}" for c in (
+            "version", "host", "short_message", "full_message", "facility", "file", "extra")),
+        "cast(null as int) level", "cast(null as int) line")
+    bodies = [("all", "{}", "0123"), ("from", '{"from":"2024-03-01T12:00:00Z"}', "123"),
+              ("day", '{"from":"2024-03-01T00:00:01Z","to":"2024-03-01T13:00:00Z"}', "1"),
+              ("none", '{"from":"2024-03-05T00:00:00Z","to":"2024-03-01T00:00:00Z"}', "")]
+    requests = RQ.normalize_requests(spark.createDataFrame([b[:2] for b in bodies],
+                                                           "request_id string, body string"))
+    pages, totals = RQ.search_many(messages, requests)
+    assert {r["request_id"]: r["total"] for r in totals.collect()} == {b[0]: len(b[2]) for b in bodies}
+    found = {(r["request_id"], r["id"]) for r in pages.collect()}
+    assert found == {(b[0], i) for b in bodies for i in b[2]}
