@@ -6,7 +6,8 @@ import contextlib
 import threading
 import uuid
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Observation, SparkSession
 
 # Scratch folders made by this process, so that only those are ever removed.
 _made_here: set[str] = set()
@@ -56,15 +57,13 @@ def build_session(master: str | None = None, app_name: str = "logloom",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context)."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "No shared checkpoint folder: set spark.checkpoint.dir for the cluster "
-            "or pass checkpoint_dir to build_session")
-    return root
+    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context).
+
+    Without one, a folder in the warehouse serves, which the driver and all
+    executors share as well.
+    """
+    return (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+            or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
@@ -125,11 +124,15 @@ def materialize(df, purpose: str):
     intermediate result.
     """
     spark = df.sparkSession
-    try:
-        path = scratch_dir(spark, purpose)
-    except RuntimeError:
-        # No shared folder is configured: keep the lineage (correct, only
-        # slower, since the branches then recompute ``df``).
-        return df
+    path = scratch_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def observed(observation: Observation, name: str, default):
+    """A value that ``observation`` counted, or ``default``: where the input turns
+    out to be empty, Spark may drop the whole step that counts."""
+    try:
+        return observation.get.get(name, default)
+    except Py4JJavaError:
+        return default
