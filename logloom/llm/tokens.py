@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 
 # Words a worker remembers; beyond it the memory is emptied and refilled.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 550_000
 
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _PLAIN = re.compile(f"([{_LETTERS}]+)([.,;:!?]*)")
@@ -106,9 +106,10 @@ class WordTokenizer:
         encode = self.tokenizer.encode_batch_fast
         ids, lengths = [], np.zeros(len(new), np.int64)
         if letters:
-            joined = [" ".join(letters[at:at + 1000]) for at in range(0, len(letters), 1000)]
-            own = np.concatenate([np.array(x.ids, np.uint32)
-                                  for x in encode(joined, add_special_tokens=False)])
+            # One text at a time, since the tokenizer's own results are large.
+            own = np.concatenate([np.array(encode([" ".join(letters[at:at + 1000])],
+                                                  add_special_tokens=False)[0].ids, np.uint32)
+                                  for at in range(0, len(letters), 1000)])
             lengths[np.flatnonzero(plain)] = np.diff(np.flatnonzero(self.closes[own]), prepend=-1)
             ids.append(own)
         found = [x.ids for x in encode(others, add_special_tokens=False)]

@@ -6,13 +6,15 @@ and path decides. It is trained from a small labelled URL table.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.session import scratch_dir
+
 NGRAM_LENGTHS = (3, 4, 5)
 HASHED_FEATURES = 1 << 16
 REGULARIZATION = 0.002
@@ -89,13 +91,16 @@ def labelled_urls(spark: SparkSession) -> DataFrame:
 def train_url_classifier(labelled: DataFrame):
     """Fit the classifier to ``labelled`` (``url``, ``label`` 1 for unwanted).
 
-    The table is meant to be small: it is trained in one partition.
+    The table is meant to be small: it is trained in one partition. The model is
+    written and read again, which parts it from its training data and session.
     """
     features = HashingTF(inputCol="grams", outputCol="features", numFeatures=HASHED_FEATURES,
                          binary=True)
     regression = LogisticRegression(regParam=REGULARIZATION, maxIter=30)
     rows = labelled.select(url_ngrams(*host_and_path(F.col("url"))).alias("grams"), "label")
-    return Pipeline(stages=[features, regression]).fit(rows.coalesce(1))
+    path = scratch_dir(labelled.sparkSession, "url-classifier")
+    Pipeline(stages=[features, regression]).fit(rows.coalesce(1)).save(path)
+    return PipelineModel.load(path)
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], classifier) -> DataFrame:
