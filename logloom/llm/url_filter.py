@@ -32,8 +32,10 @@ ORDINARY_NAMES = """
 news weather library university science history garden recipes travel museum music sports health
 government council school research journal archive wiki docs developer community forum photos
 mail shop books theatre family cooking village railway football bridge mountain river harbour
-thering anther tiontion erand nder ingth stand handle station central letter order nature master
-article about contact index category story topic help trade address transport winter windows
+station central letter order nature master article about contact index category story topic help
+trade address transport winter windows nation education information earth north south mother brother
+father leather feather thunder thanks together another thinking reading writing learning teaching
+building gardening painting notebook stationery wonder tender islands
 """.split()
 # Both classes have the same addresses around their names, so only the names tell them apart.
 ADDRESSES = ("http://{}.example.org/", "https://www.{}.example.com/en/12", "http://{}.com/de/345/",
