@@ -12,6 +12,8 @@ from logloom.functions import analysis as A
 from logloom.functions import predicates as P
 from logloom.operators import requests as RQ
 from logloom.operators import search as S
+from logloom.operators.combined import clause_filter, combined_searches, pair_up
+from logloom.plans import request_jobs
 from logloom.sources.tables import read_table
 
 PAGING = [((0, 0), (100, 0)), ((-1, -5), (100, 0)), ((500, 20), (100, 20)),
@@ -183,3 +185,49 @@ def test_blank_searches_on_the_days_of_their_bounds(spark):
     assert {r["request_id"]: r["total"] for r in totals.collect()} == {b[0]: len(b[2]) for b in bodies}
     found = {(r["request_id"], r["id"]) for r in pages.collect()}
     assert found == {(b[0], i) for b in bodies for i in b[2]}
+
+
+def test_combined_searches_equal_single_filters(spark, small_dir):
+    messages = read_table(spark, small_dir, "log_messages").cache()
+    requests = RQ.normalize_requests(read_table(spark, small_dir, "search_requests")).cache()
+    found = {r["request_id"]: r for r in request_jobs.combined_saved_searches(spark, small_dir).collect()}
+    rows = sorted(requests.collect(), key=lambda r: r["request_id"])
+    assert len(found) == (len(rows) + 1) // 2
+    serious = F.col("level").between(0, 4) & ~F.lower("host").startswith("edge-proxy-")
+    for first, *second in (rows[i:i + 2] for i in range(0, len(rows), 2)):
+        either = F.coalesce(single_request_filter(first), F.lit(False))
+        for other in second:
+            either = either | F.coalesce(single_request_filter(other), F.lit(False))
+        matches = sorted(((-r["timestamp"].timestamp(), r["id"]) for r in messages.filter(
+            F.coalesce(serious, F.lit(False)) & either).select("timestamp", "id").collect()))
+        got, start = found[first["request_id"]], first["page_offset"]
+        assert got["total"] == len(matches), first
+        assert got["ids"] == [i for _, i in matches[start:start + first["page_limit"]]], first
+    messages.unpersist()
+    requests.unpersist()
+
+
+def test_combined_searches_join_overlapping_times(spark):
+    messages = spark.sql(
+        "SELECT concat('m', id) AS id, '1.1' AS version, if(id = 3, '', 'web') AS host, "
+        "'disk full' AS short_message, CAST(null AS string) AS full_message, "
+        "timestamp'2024-03-01 00:00:00' + make_interval(0, 0, 0, 0, id * 6) AS timestamp, "
+        "if(id = 5, null, 3) AS level, CAST(null AS string) AS facility, CAST(null AS string) AS file, "
+        "CAST(null AS int) AS line, CAST(null AS string) AS extra FROM range(12)")
+    bodies = [("a", {"from": "2024-03-01T06:00:00Z", "to": "2024-03-02T00:00:00Z", "limit": 3}),
+              ("b", {"from": "2024-03-01T18:00:00Z", "to": "2024-03-02T12:00:00Z"}),
+              ("c", {"from": "2024-03-02T00:00:00Z", "to": "2024-03-01T00:00:00Z"}),
+              ("d", {"query": "nothing"}),
+              ("e", {"query": "disk", "offset": 2, "limit": 2})]
+    requests = RQ.normalize_requests(spark.createDataFrame(
+        [(i, json.dumps(body)) for i, body in bodies], "request_id string, body string"))
+    clause = {"must": [{"should": [{"field": "host", "equals": "WEB"}, {"field": "host", "equals": ""}]},
+                       {"field": "level", "to": 4}], "must_not": [{"field": "line", "from": 1}]}
+    got = {r["request_id"]: (r["total"], r["ids"]) for r in combined_searches(
+        messages, requests, pair_up(requests), clause).collect()}
+    # Hours 6 to 36 without the message that has no level; no time at all; all but that message.
+    assert got == {"a": (5, ["m6", "m4", "m3"]), "c": (0, []), "e": (11, ["m9", "m8"])}
+    none = combined_searches(messages.limit(0), requests, pair_up(requests), clause).collect()
+    assert {(r["total"], tuple(r["ids"])) for r in none} == {(0, ())}
+    with pytest.raises(ValueError):
+        clause_filter({"field": "host"})
