@@ -7,6 +7,7 @@ many times faster than encoding every text.
 
 from __future__ import annotations
 
+import os
 import re
 from functools import lru_cache
 
@@ -129,5 +130,10 @@ class WordTokenizer:
 
 @lru_cache(maxsize=1)
 def word_tokenizer(path: str) -> WordTokenizer:
-    """The worker's tokenizer, kept with the words it has learnt."""
+    """The worker's tokenizer, kept with the words it has learnt.
+
+    A task has one core, so the tokenizer starts no threads, each of which would
+    hold memory of its own.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordTokenizer(path)
