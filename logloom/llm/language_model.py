@@ -1,92 +1,132 @@
-"""Scores of texts under a hierarchical Pitman-Yor language model.
-
-Words are drawn from restaurants, one for each context, that share a parent
-for the whole corpus, whose own parent gives every word the same chance. The
-context is the language of the last function word before a word. Customers are
-seated by Gibbs sampling: given its customers, a word's number of tables is
-drawn anew while the totals of the last pass stay. Scores average the chances
-under several seatings.
-
-Word counts come from all training texts. To score, documents are dealt into
-blocks, and each block is sent the counts of its own distinct words, so neither
-the vocabulary nor a block is ever held whole by one machine.
+"""Scores of texts under a hierarchical Pitman-Yor language model of word pairs.
+
+Words are drawn from restaurants, one for each preceding word, that share a
+parent for the whole corpus, whose own parent gives every word the same chance.
+The end of a text also stands before its first word. Customers are seated by
+Gibbs sampling: given its customers, a word's number of tables is drawn anew
+while the totals of the last pass stay. Scores average the chances under
+several seatings.
+
+Documents are dealt into blocks. Each block counts its own word pairs, and the
+pairs are dealt by hash into shards that add them up. A block is sent back the
+totals it can't know itself, so neither the pairs nor the vocabulary are ever
+held whole by one machine. A draw depends on the pair and the pass alone, so
+blocks find the same seating again without being sent it. Words and pairs are
+known by 64-bit hashes.
 """
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.llm.languages import LANGUAGE_OF, LANGUAGE_WORDS
 from logloom.llm.tokens import Numbers
 from logloom.session import materialize
 
-CONTEXTS = len(LANGUAGE_WORDS) + 1  # none so far, then each language
 BLOCK_BYTES = 32 << 20
-# Discount and strength of the context restaurants and of their parent.
+# Discount and strength of the restaurants of preceding words and of their parent.
 CONTEXT = (0.7, 10.0)
 PARENT = (0.7, 100.0)
-# Passes over the vocabulary before a seating counts, and seatings that count.
+# Passes over the word pairs before a seating counts, and seatings that count.
 BURN_IN = 2
 SEATINGS = 3
-INNER_ROUNDS = 3
 # Tables of up to so many customers are drawn exactly, later ones in growing groups.
 EXACT_CUSTOMERS = 64
 END = b""  # the end of a text; no word is empty
 
-COUNTS = [f"n{u}" for u in range(CONTEXTS)]
-SEATED = [f"seated{u}" for u in range(CONTEXTS)]
-
-
-def number_words(text: bytes, numbers: Numbers, languages: list[int]) -> np.ndarray:
-    """Numbers of a text's words and its end; ``languages`` gets those of new words."""
-    words = text.lower().split()
-    words.append(END)
-    row = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
-    languages += [LANGUAGE_OF.get(word, 0) for word in numbers.new]
-    numbers.new.clear()
-    return row
-
-
-def contexts(row: np.ndarray, languages: np.ndarray) -> np.ndarray:
-    """The language of the last function word before each place, 0 without any."""
-    own = languages[row]
-    last = np.maximum.accumulate(np.where(own > 0, np.arange(len(row)), -1))
-    before = np.concatenate([[-1], last[:-1]])
-    return np.where(before >= 0, own[before], 0)
-
-
-def count_words(texts: list[bytes], training: np.ndarray) -> tuple[list[bytes], np.ndarray]:
-    """Distinct words of ``texts`` and how often training texts hold them in each context."""
-    numbers, languages = Numbers(), []
-    rows = [number_words(text, numbers, languages) for text in texts]
-    languages, total = np.array(languages), np.zeros(len(numbers) * CONTEXTS, np.int64)
-    held = [row * CONTEXTS + contexts(row, languages) for row, used in zip(rows, training) if used]
-    if held:
-        total = np.bincount(np.concatenate(held), minlength=len(total))
-    return list(numbers), total.reshape(-1, CONTEXTS)
+# Kinds of rows that counting gives.
+REPEATED, WORD, TOTALS, ASKED = range(4)
+COUNTED = ("kind int, block long, id long, next long, n long, followers long, preceders long, "
+           "keys binary, counts binary")
+# Tables in a word's restaurant and its chance at the parent, before and after each seating.
+STATES = [f"{name}{s}" for s in range(SEATINGS + 1) for name in ("tables", "chance")]
+
+
+def mix(keys: np.ndarray) -> np.ndarray:
+    """Spread 64-bit numbers evenly."""
+    keys = (keys ^ (keys >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    keys = (keys ^ (keys >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return keys ^ (keys >> np.uint64(31))
+
+
+def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + words)
+
+
+def uniform(keys: np.ndarray, number: int) -> np.ndarray:
+    """A random number between 0 and 1 for each key, another one for each ``number``."""
+    step = np.uint64((number + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
+    return ((mix(keys + step) >> np.uint64(11)).astype(float) + 0.5) / (1 << 53)
+
+
+def poisson(mean: np.ndarray, keys: np.ndarray, number: int) -> np.ndarray:
+    """Poisson numbers; large ones from the normal distribution."""
+    chance, angle = uniform(keys, number), uniform(keys, number + 1)
+    normal = np.sqrt(-2 * np.log(chance)) * np.cos(2 * np.pi * angle)
+    found = np.maximum(np.rint(mean + np.sqrt(mean) * normal), 0.0)
+    small = np.flatnonzero(mean < 30)
+    term = np.exp(-mean[small])
+    below, count = term.copy(), np.zeros(len(small))
+    for k in range(1, 100):
+        count += chance[small] > below
+        term *= mean[small] / k
+        below += term
+    found[small] = count
+    return found
+
+
+class Block:
+    """The texts of a block as numbered words and distinct word pairs."""
+
+    def __init__(self, texts: list[bytes | None]):
+        from pandas.util import hash_array
+
+        numbers = Numbers()
+        numbers[END]
+        rows = []
+        for text in texts:
+            words = (text or b"").lower().split()
+            words.append(END)
+            rows.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
+        self.lengths = np.array([len(row) for row in rows], np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.row = np.concatenate([np.zeros(0, np.int32), *rows])
+        # The end of a text is number 0, so what lies before each text is one as well.
+        pairs = np.concatenate([[0], self.row[:-1]])[:len(self.row)] * np.int64(len(numbers)) + self.row
+        pairs, self.pair = np.unique(pairs, return_inverse=True)
+        self.before, self.word = np.divmod(pairs, len(numbers))
+        self.ids = hash_array(np.array(list(numbers), object), categorize=False)
+        self.keys = pair_keys(self.ids[self.before], self.ids[self.word])
+
+    def trained(self, training: np.ndarray) -> np.ndarray:
+        """How often the training texts hold each pair."""
+        used = np.repeat(training, self.lengths)
+        return np.bincount(self.pair[used], minlength=len(self.keys))
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """Sums over each text of a value for every token."""
+        return np.add.reduceat(values, self.starts) if len(self.starts) else np.zeros(0)
 
 
 @dataclass
 class Totals:
-    """Sums over the vocabulary: customers and tables of each context, and tables of the parent."""
+    """Distinct words, and the customers and tables of the parent."""
 
     words: int
-    customers: np.ndarray
-    tables: np.ndarray
-    parent_tables: float
+    customers: float
+    tables: float
 
-    def new_context_tables(self) -> np.ndarray:
-        return CONTEXT[1] + CONTEXT[0] * self.tables
+    def new_table(self) -> float:
+        """Weight of a new table at the parent for any one word."""
+        return (PARENT[1] + PARENT[0] * self.tables) / (self.words + 1)
 
-    def parent_chance(self, customers, tables):
-        """Chance of a word with so many customers and tables at the parent."""
-        discount, strength = PARENT
-        new = (strength + discount * self.parent_tables) / (self.words + 1)
-        return (customers - discount * tables + new) / (strength + self.tables.sum())
+    def chance(self, customers, tables):
+        """Chance at the parent of a word with so many customers and tables there."""
+        return (customers - PARENT[0] * tables + self.new_table()) / (PARENT[1] + self.customers)
 
 
 def stirling_logs(discount: float) -> np.ndarray:
@@ -102,100 +142,194 @@ def stirling_logs(discount: float) -> np.ndarray:
     return logs
 
 
-def draw_tables(customers: np.ndarray, new: np.ndarray, discount: float, logs: np.ndarray,
-                draw: np.random.Generator) -> np.ndarray:
-    """Number of tables of each word given its ``customers`` and the weight of a ``new`` table."""
+def draw_tables(customers: np.ndarray, new: np.ndarray, discount: float, keys: np.ndarray,
+                number: int) -> np.ndarray:
+    """Tables of each key in pass ``number``, given its ``customers`` and the weight of a ``new`` table."""
+    logs, number = stirling_logs(discount), number << 8
     tables = np.minimum(customers, 1).astype(float)
     several = np.flatnonzero(customers > 1)
-    counts = np.arange(EXACT_CUSTOMERS + 1)
+    several = several[np.argsort(customers[several], kind="stable")]
     for at in range(0, len(several), 1 << 14):
         own = several[at:at + (1 << 14)]
-        weight = logs[np.minimum(customers[own], EXACT_CUSTOMERS)] + counts * np.log(new[own])[:, None]
+        held = np.minimum(customers[own], EXACT_CUSTOMERS)
+        counts = np.arange(held[-1] + 1)
+        weight = logs[held, :len(counts)] + counts * np.log(new[own])[:, None]
         weight = np.cumsum(np.exp(weight - weight.max(axis=1, keepdims=True)), axis=1)
-        tables[own] = (weight < (draw.random(len(own)) * weight[:, -1])[:, None]).sum(axis=1)
+        tables[own] = (weight < (uniform(keys[own], number) * weight[:, -1])[:, None]).sum(axis=1)
     seated = EXACT_CUSTOMERS
     while len(more := np.flatnonzero(customers > seated)):
+        number += 2
         group = np.minimum(customers[more] - seated, seated)
         chance = new[more] / (new[more] + seated - discount * tables[more])
-        tables[more] += np.minimum(draw.poisson(group * chance), group)
+        tables[more] += np.minimum(poisson(group * chance, keys[more], number), group)
         seated *= 2
     return tables
 
 
-def seat(customers: np.ndarray, totals: Totals, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Tables of each word in every context, and at the parent."""
-    draw = np.random.default_rng(seed)
-    context_logs, parent_logs = stirling_logs(CONTEXT[0]), stirling_logs(PARENT[0])
-    tables = np.minimum(customers, 1).astype(float)
-    parent = np.minimum(tables.sum(axis=1), 1)
-    new_parent = np.full(len(parent), (PARENT[1] + PARENT[0] * totals.parent_tables)
-                         / (totals.words + 1))
-    for _ in range(INNER_ROUNDS):
-        chance = totals.parent_chance(tables.sum(axis=1), parent)
-        for u, new in enumerate(totals.new_context_tables()):
-            tables[:, u] = draw_tables(customers[:, u], new * chance, CONTEXT[0], context_logs, draw)
-        parent = draw_tables(tables.sum(axis=1).astype(np.int64), new_parent, PARENT[0],
-                             parent_logs, draw)
-    return tables, parent
-
-
-def _batch_counts(batch) -> tuple[np.ndarray, int]:
-    """Customers of a batch of the vocabulary, and a seed that depends on its rows alone."""
-    counts = np.stack([batch.column(name).to_numpy() for name in COUNTS], axis=1)
-    return counts, int(counts.sum()) + 31 * len(counts)
-
-
-def fit_seatings(vocabulary: DataFrame, words: int, customers: np.ndarray
-                 ) -> list[tuple[Totals, Totals]]:
-    """Totals before and after each pass that counts."""
-    totals = Totals(words, customers, np.minimum(customers, words).astype(float), float(words))
-    passes = []
-    for number in range(BURN_IN + SEATINGS):
-        def count_tables(batches, totals=totals, number=number):
-            import pyarrow as pa
-
-            for batch in batches:
-                counts, seed = _batch_counts(batch)
-                tables, parent = seat(counts, totals, seed + number)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([x]) for x in (*tables.sum(axis=0), parent.sum())],
-                    [*SEATED, "parent"])
-
-        schema = ", ".join(f"{name} double" for name in (*SEATED, "parent"))
-        sums = vocabulary.mapInArrow(count_tables, schema).agg(
-            *(F.sum(name).alias(name) for name in (*SEATED, "parent"))).first()
-        after = Totals(words, customers, np.array([sums[name] or 0.0 for name in SEATED]),
-                       sums["parent"] or 0.0)
-        passes.append((totals, after))
-        totals = after
-    return passes[BURN_IN:]
-
-
-def word_chances(vocabulary: DataFrame, passes: list[tuple[Totals, Totals]]) -> DataFrame:
-    """Each word's count and its chance in every context, averaged over the seatings."""
-    def average(batches):
+def pair_tables(customers, context_tables, chance, keys, number: int) -> np.ndarray:
+    """Tables of word pairs, given the tables of their restaurants and the words' chances at the parent."""
+    new = (CONTEXT[1] + CONTEXT[0] * context_tables.astype(float)) * chance
+    return draw_tables(customers, new, CONTEXT[0], keys, number)
+
+
+def pair_chances(customers, tables, context_customers, context_tables, chance) -> np.ndarray:
+    """Chances of words after the word before them."""
+    discount, strength = CONTEXT
+    return (customers - discount * tables + (strength + discount * context_tables) * chance) / (
+        strength + context_customers)
+
+
+def _sums(ids: np.ndarray, *values) -> tuple[np.ndarray, ...]:
+    """Distinct ids with the sums of their values."""
+    ids, place = np.unique(ids, return_inverse=True)
+    return ids, *(np.bincount(place, value, len(ids)).astype(np.int64) for value in values)
+
+
+def count_pairs(dealt: DataFrame, shards: int) -> DataFrame:
+    """Totals of the word pairs of training texts, as rows of several kinds.
+
+    ``REPEATED``: a pair (``id``, ``next``) that occurs ``n`` times, more than
+    once. ``WORD``: a part of a word's count ``n`` and of its distinct followers
+    and preceders. ``TOTALS``: counts of pairs that other blocks hold as well,
+    for one block. ``ASKED``: the words of a block.
+    """
+    def count(key, table):
+        import pyarrow as pa
+
+        block = Block(table["text"].to_pylist())
+        counts = block.trained(table["training"].to_numpy())
+        shard = (block.keys >> np.uint64(20)) % np.uint64(shards)
+        order = np.argsort(shard, kind="stable")  # pairs stay sorted by the word before
+        cuts = np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
+        parts = [order[a:b] for a, b in zip(cuts, cuts[1:])]
+        number = key[0].as_py()
+        return pa.table([
+            pa.array([*range(shards), -1 - number], pa.int64()),
+            pa.array([number] * (shards + 1), pa.int64()),
+            pa.array([*(block.ids[block.before[p]].tobytes() for p in parts), b""], pa.binary()),
+            pa.array([*(block.ids[block.word[p]].tobytes() for p in parts), block.ids.tobytes()], pa.binary()),
+            pa.array([*(counts[p].astype("<u4").tobytes() for p in parts), b""], pa.binary())],
+            names=["shard", "block", "before", "words", "counts"])
+
+    def add_up(key, table):
+        import pyarrow as pa
+
+        schema = pa.schema([("kind", pa.int32()), *((n, pa.int64()) for n in (
+            "block", "id", "next", "n", "followers", "preceders")), ("keys", pa.binary()), ("counts", pa.binary())])
+
+        def rows(kind, **columns):
+            size = len(next(iter(columns.values())))
+            return pa.table([pa.array(np.full(size, kind, np.int32)) if f.name == "kind" else
+                             pa.array(columns[f.name], f.type) if f.name in columns else
+                             pa.nulls(size, f.type) for f in schema], schema=schema)
+
+        blocks = table["block"].to_pylist()
+        if key[0].as_py() < 0:
+            return rows(ASKED, block=blocks, keys=table["words"].to_pylist())
+        before, words, counts = (np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in (
+            ("before", np.uint64), ("words", np.uint64), ("counts", "<u4")))
+        keys = pair_keys(before, words)
+        _, first, place = np.unique(keys, return_index=True, return_inverse=True)
+        total = np.bincount(place, counts, len(first)).astype(np.int64)
+        ends = np.cumsum([len(x) // 4 for x in table["counts"].to_pylist()])
+        answers = []
+        for start, end in zip([0, *ends], ends):
+            other = start + np.flatnonzero(total[place[start:end]] != counts[start:end])
+            answers.append((keys[other].tobytes(), total[place[other]].astype("<i8").tobytes()))
+        held = total > 0
+        before, words, total = before[first[held]].view(np.int64), words[first[held]].view(np.int64), total[held]
+        ids, n, preceders = _sums(words, total, np.ones(len(words)))
+        contexts, followers = _sums(before, np.ones(len(before)))
+        more = total > 1
+        return pa.concat_tables([
+            rows(REPEATED, id=before[more], next=words[more], n=total[more]),
+            rows(WORD, id=ids, n=n, preceders=preceders),
+            rows(WORD, id=contexts, followers=followers),
+            rows(TOTALS, block=blocks, keys=[a[0] for a in answers], counts=[a[1] for a in answers])])
+
+    parts = dealt.groupBy("block").applyInArrow(
+        count, "shard long, block long, before binary, words binary, counts binary")
+    return materialize(parts.groupBy("shard").applyInArrow(add_up, COUNTED), "word-pairs")
+
+
+def seat_parent(words: DataFrame, totals: Totals, number: int) -> DataFrame:
+    """Add the ``parent_tables`` of every word, given its customers there."""
+    def seat(batches):
         import pyarrow as pa
 
         for batch in batches:
-            counts, seed = _batch_counts(batch)
-            mean = np.zeros(counts.shape)
-            for number, (before, after) in enumerate(passes, BURN_IN):
-                tables, parent = seat(counts, before, seed + number)
-                chance = after.parent_chance(tables.sum(axis=1), parent)
-                mean += context_chances(counts, tables, chance, after) / len(passes)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("word"), pa.array(counts.sum(axis=1)),
-                 *(pa.array(mean[:, u].astype(np.float32)) for u in range(CONTEXTS))],
-                ["word", "count", *SEATED])
+            customers = batch.column("customers").to_numpy()
+            tables = draw_tables(customers, np.full(len(customers), totals.new_table()), PARENT[0],
+                                 batch.column("id").to_numpy().view(np.uint64), number)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tables)],
+                                             [*batch.schema.names, "parent_tables"])
 
-    return vocabulary.mapInArrow(average, "word binary, count long, " + ", ".join(
-        f"{name} float" for name in SEATED))
+    kinds = ", ".join(f"{name} {kind}" for name, kind in words.dtypes)
+    return words.mapInArrow(seat, f"{kinds}, parent_tables double")
 
 
-def context_chances(customers, tables, parent_chance, totals: Totals) -> np.ndarray:
-    discount, strength = CONTEXT
-    from_parent = totals.new_context_tables() * np.reshape(parent_chance, (-1, 1))
-    return (customers - discount * tables + from_parent) / (strength + totals.customers)
+def seat_pairs(repeated: DataFrame, states: DataFrame, number: int) -> DataFrame:
+    """Tables beyond the first of each repeated pair, added up by restaurant and by word."""
+    def seat(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            before, words = (batch.column(name).to_numpy() for name in ("id", "next"))
+            tables = pair_tables(batch.column("n").to_numpy(), batch.column("tables").to_numpy(),
+                                 batch.column("chance").to_numpy(),
+                                 pair_keys(before.view(np.uint64), words.view(np.uint64)), number) - 1
+            more = tables > 0
+            (a, out), (b, into) = _sums(before[more], tables[more]), _sums(words[more], tables[more])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(x)) for x in (
+                    (a, b), (out, np.zeros_like(into)), (np.zeros_like(out), into))],
+                ["id", "more_tables", "more_customers"])
+
+    joined = repeated.join(states.select("id", "tables"), "id").join(
+        states.select(F.col("id").alias("next"), "chance"), "next")
+    return joined.select("id", "next", "n", "tables", "chance").mapInArrow(
+        seat, "id long, more_tables long, more_customers long").groupBy("id").agg(
+        F.sum("more_tables").alias("more_tables"), F.sum("more_customers").alias("more_customers"))
+
+
+def fit_words(counted: DataFrame) -> tuple[DataFrame, list[Totals]]:
+    """Every training word's count ``n`` and ``STATES``, and the parent's totals in those states."""
+    words = materialize(counted.filter(F.col("kind") == WORD).groupBy("id").agg(
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n", "followers", "preceders"))),
+        "vocabulary")
+    repeated = counted.filter(F.col("kind") == REPEATED).select("id", "next", "n")
+    size = words.count()
+    totals, history, kept = Totals(size, 0.0, float(size)), [], []
+    seated = words.select("id", F.col("followers").alias("tables"), F.col("preceders").alias("customers"))
+    for number in range(BURN_IN + SEATINGS + 1):
+        seated = materialize(seat_parent(seated, totals, number), "seated-words")
+        sums = seated.agg(F.sum("customers"), F.sum("parent_tables")).first()
+        totals = Totals(size, float(sums[0] or 0), sums[1] or 0.0)
+        states = seated.select("id", F.col("tables").cast("float").alias("tables"), totals.chance(
+            F.col("customers"), F.col("parent_tables")).cast("float").alias("chance"))
+        if number >= BURN_IN:
+            kept.append(states)
+            history.append(totals)
+        if number < BURN_IN + SEATINGS:
+            seated = words.join(seat_pairs(repeated, states, number), "id", "left").select(
+                "id", (F.col("followers") + F.coalesce("more_tables", F.lit(0))).alias("tables"),
+                (F.col("preceders") + F.coalesce("more_customers", F.lit(0))).alias("customers"))
+    fitted = words.select("id", "n")
+    for s, states in enumerate(kept):
+        fitted = fitted.join(states.toDF("id", f"tables{s}", f"chance{s}"), "id")
+    return fitted, history
+
+
+@contextmanager
+def short_shuffles(spark: SparkSession):
+    """Inside the block, the shuffle files of a query go when it ends, not at some later time."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -215,52 +349,61 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"),
         F.coalesce(training, F.lit(False)).alias("training"),
         F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"))
-
-    def count(key, table):
+    with short_shuffles(docs.sparkSession):
+        counted = count_pairs(dealt, 2 * blocks)
+        fitted, history = fit_words(counted)
+        fitted = materialize(fitted, "fitted-words")
+    tokens = fitted.agg(F.sum("n")).first()[0] or 0
+    words = history[0].words
+    unknown = [x for totals in history for x in (0.0, totals.chance(0, 0))]
+
+    def split(batches):
         import pyarrow as pa
 
-        words, counts = count_words([text or b"" for text in table["text"].to_pylist()],
-                                    table["training"].to_numpy())
-        return pa.table([pa.array(np.full(len(words), key[0].as_py())), pa.array(words, pa.binary()),
-                         *(pa.array(counts[:, u]) for u in range(CONTEXTS))],
-                        names=["block", "word", *COUNTS])
-
-    longs = ", ".join(f"{name} long" for name in COUNTS)
-    held = materialize(dealt.groupBy("block").applyInArrow(
-        count, f"block long, word binary, {longs}"), "block-words")
-    vocabulary = materialize(held.groupBy("word").agg(*(F.sum(n).alias(n) for n in COUNTS)).filter(
-        " + ".join(COUNTS) + " > 0"), "vocabulary")
-    sums = vocabulary.agg(F.count(F.lit(1)), *(F.sum(name) for name in COUNTS)).first()
-    words, customers = sums[0], np.array([n or 0 for n in sums[1:]], np.int64)
-    passes = fit_seatings(vocabulary, words, customers)
-    tokens = int(customers.sum())
-    unknown = np.mean([context_chances(np.zeros((1, CONTEXTS)), np.zeros((1, CONTEXTS)),
-                                       after.parent_chance(0, 0), after)[0]
-                       for _, after in passes], axis=0)
-    sent = held.select("block", "word").join(word_chances(vocabulary, passes), "word")
+        for batch in batches:
+            for block, keys in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                ids = np.frombuffer(keys, np.int64)
+                for at in range(0, len(ids), 1 << 16):
+                    own = ids[at:at + (1 << 16)]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(own), block)), pa.array(own)], ["block", "id"])
+
+    asked = counted.filter(F.col("kind") == ASKED).select("block", "keys").mapInArrow(
+        split, "block long, id long")
+    sent = asked.join(fitted, "id").unionByName(
+        counted.filter(F.col("kind") == TOTALS).select("block", "keys", "counts"), allowMissingColumns=True)
 
     def score(table, known):
         import pyarrow as pa
-
-        numbers, languages = Numbers(), []
-        for word in known["word"].to_pylist():
-            numbers[word]
-        languages += [LANGUAGE_OF.get(word, 0) for word in numbers.new]
-        numbers.new.clear()
-        rows = [number_words(text or b"", numbers, languages) for text in table["text"].to_pylist()]
-        new = len(numbers) - len(known)
-        counts = np.concatenate([known["count"].to_numpy(), np.zeros(new, np.int64)])
-        chances = np.log10(np.concatenate(
-            [np.stack([known[name].to_numpy() for name in SEATED], axis=1).astype(float),
-             np.tile(unknown, (new, 1))]))
-        plain = np.log10((counts + 0.1) / (tokens + 0.1 * (words + 1)))
-        languages = np.array(languages)
-        found = [(len(row), int((counts[row] > 0).sum()), float(plain[row].sum()),
-                  float(chances[row, contexts(row, languages)].sum())) for row in rows]
-        columns = [*zip(*found)] or [[]] * 4
-        kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
-        return pa.table([table["doc_id"], table["training"],
-                         *(pa.array(c, kind) for c, kind in zip(columns, kinds))],
+        import pyarrow.compute as pc
+
+        block = Block(table["text"].to_pylist())
+        customers = block.trained(table["training"].to_numpy())
+        totals = known.filter(pc.is_valid(known["keys"]))
+        keys, counts = (np.frombuffer(b"".join(totals[name].to_pylist()), kind)
+                        for name, kind in (("keys", np.uint64), ("counts", np.int64)))
+        order = np.argsort(block.keys)
+        customers[order[np.searchsorted(block.keys, keys, sorter=order)]] = counts
+        known = known.filter(pc.is_valid(known["id"]))
+        order = np.argsort(block.ids)
+        place = order[np.searchsorted(block.ids, known["id"].to_numpy().view(np.uint64), sorter=order)]
+        n = np.zeros(len(block.ids), np.int64)
+        n[place] = known["n"].to_numpy()
+        states = []
+        for name, value in zip(STATES, unknown):
+            states.append(np.full(len(n), value, np.float32))
+            states[-1][place] = known[name].to_numpy()
+        mean = np.zeros(len(customers))
+        for s in range(SEATINGS):
+            before, chance, after, new_chance = states[2 * s:2 * s + 4]
+            tables = pair_tables(customers, before[block.before], chance[block.word], block.keys, BURN_IN + s)
+            mean += pair_chances(customers, tables, n[block.before], after[block.before].astype(float),
+                                 new_chance[block.word]) / SEATINGS
+        plain = np.log10((n + 0.1) / (tokens + 0.1 * (words + 1)))
+        return pa.table([table["doc_id"], table["training"], pa.array(block.lengths),
+                         pa.array(block.sums((n[block.row] > 0).astype(np.int64)), pa.int64()),
+                         pa.array(block.sums(plain[block.row]), pa.float64()),
+                         pa.array(block.sums(np.log10(mean)[block.pair]), pa.float64())],
                         names=["doc_id", "training", "n_tokens", "n_known", "base_score", "score"])
 
     scored = dealt.groupBy("block").cogroup(sent.groupBy("block")).applyInArrow(
