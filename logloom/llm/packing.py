@@ -19,7 +19,9 @@ WINDOW = 2048
 # What a cut inside a document costs, in tokens of padding.
 SENTENCE_CUT = 4.0
 TOKEN_CUT = 24.0
-# Where a sentence is longer than a window, a cut is possible every so many tokens.
+# Where no sentence ends for more than this share of a window, a cut is possible
+# every so many tokens.
+LONG_SENTENCE_SHARE = 1 / 16
 LONG_SENTENCE_STEP = 64
 # Tokens that are packed together before the next ones are read.
 BLOCK_TOKENS = 1_000_000
@@ -98,7 +100,7 @@ class _Packer:
         if last:  # the end has nothing after it to fill its window with
             positions.append(np.arange(max(1, total - self.window), total))
         marks = np.unique(np.concatenate(positions))
-        gaps = np.flatnonzero(np.diff(marks) > self.window)
+        gaps = np.flatnonzero(np.diff(marks) > self.window * LONG_SENTENCE_SHARE)
         if len(gaps):
             marks = np.unique(np.concatenate(
                 [marks, *(np.arange(marks[g], marks[g + 1], LONG_SENTENCE_STEP) for g in gaps)]))
