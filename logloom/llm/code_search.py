@@ -8,10 +8,11 @@ soon as that many bits cover its last neighbour.
 
 from __future__ import annotations
 
-
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from logloom.session import materialize
 
@@ -27,10 +28,25 @@ _WEIGHTS = np.bitwise_count(_VALUES)
 MASKS = [_VALUES[_WEIGHTS == r] for r in range(SEGMENT_BITS + 1)]
 
 
+@F.pandas_udf(LongType())
+def _projected_code(vectors: pd.Series) -> pd.Series:
+    """The signs of 64 random projections of each vector, the same ones every time."""
+    codes = pd.Series(0, vectors.index, "int64")
+    held = vectors[vectors.notna()]
+    for size, own in held.groupby(held.map(len)):
+        values = np.nan_to_num(np.array([np.asarray(v, float) for v in own]))
+        values /= np.maximum(np.abs(values).max(axis=1, keepdims=True), np.finfo(float).tiny)
+        above = values @ np.random.default_rng(64).standard_normal((size, 64)) > 0
+        codes[own.index] = np.packbits(above, axis=1, bitorder="little").view("<i8")[:, 0]
+    return codes
+
+
 def sign_code(vector: Column) -> Column:
-    """One bit for each of a vector's first 64 numbers, set where it is above 0.
+    """64 bits that tell a vector's direction.
 
-    Missing numbers, nulls and NaN give 0.
+    Up to 64 numbers give one bit each, set where the number is above 0. Of longer
+    vectors, the bits are the signs of 64 random projections of all numbers.
+    Missing numbers, nulls and NaN count as 0.
     """
     def bit(i: int) -> Column:
         value = F.get(vector, F.lit(i)).cast("double")
@@ -40,7 +56,8 @@ def sign_code(vector: Column) -> Column:
     code = bit(0)
     for i in range(1, 64):
         code = code.bitwiseOR(bit(i))
-    return code
+    long = F.size(vector) > 64
+    return F.when(long, _projected_code(F.when(long, vector.cast("array<double>")))).otherwise(code)
 
 
 class SegmentIndex:

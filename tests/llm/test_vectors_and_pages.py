@@ -76,6 +76,18 @@ def test_sign_code(spark):
         -1, -2**63, 1, 0]
 
 
+def test_codes_of_long_vectors_depend_on_all_numbers(spark):
+    draw = np.random.default_rng(2)
+    start, rest = draw.normal(size=64), draw.normal(size=200)
+    near = rest + draw.normal(size=200) / 50
+    rows = [([*start.tolist(), *end.tolist()],) for end in (rest, near, -rest)] + [([None] * 70,)]
+    table = spark.createDataFrame(rows, "v array<double>").coalesce(1)
+    codes = [r[0] % 2**64 for r in table.select(code_search.sign_code(F.col("v"))).collect()]
+    assert (codes[0] ^ codes[1]).bit_count() < 8
+    assert (codes[0] ^ codes[2]).bit_count() > 24
+    assert codes[3] == 0
+
+
 RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/")]
 
 
