@@ -81,7 +81,9 @@ def _settle(waiting: DataFrame, give_up, batch_id: int, state_path: str, horizon
         "partitionOverwriteMode", "static").parquet(f"{state_path}/decided/batch={batch_id}")
     # One row without a chunk carries the latest arrival on.
     mark = spark.range(1).select(F.lit(horizon).cast("timestamp").alias("latest"))
-    left = members.join(groups.filter("not decided").select(*GROUP), GROUP, "left_semi")
+    undecided = groups.filter("not decided").select(*GROUP)
+    left = members.join(undecided, GROUP, "left_semi")
     left.select(*CHUNK_COLUMNS).unionByName(mark, allowMissingColumns=True).withColumn(
         "number", F.lit(batch_id).cast("long")).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(_slot(state_path, batch_id))
-    return W.group_units(decided)
+    return W.group_units(decided).unionByName(
+        W.contradicting_units(members.join(undecided, GROUP, "left_anti")))

@@ -106,6 +106,19 @@ def test_reassembly_out_of_order_repeats_and_missing(spark):
     assert rejects == [("s2", "incomplete"), ("s4", "bad_chunk"), ("s4", "bad_chunk")]
 
 
+def test_chunks_that_contradict_their_group_stay_rows(spark):
+    first, second = chunked(b"REUSED01", b'{"short_message": "one id"}', 2)
+    wrong = chunked(b"REUSED01", b"z" * 1000, 100) * 5
+    rows = [(first, T0, "s"), (second, T0 + dt.timedelta(seconds=1), "s"),
+            *((x, T0 + dt.timedelta(seconds=2), "s") for x in wrong)]
+    df = spark.createDataFrame(rows, "payload binary, received_at timestamp, sender string")
+    units = W.decided_units(df).collect()
+    assert [bytes(u["payload"]) for u in units if u["error"] is None] == [b'{"short_message": "one id"}']
+    assert sorted(bytes(u["payload"]) for u in units if u["error"] == "bad_chunk") == sorted(wrong)
+    group = W.chunk_groups(W.chunk_members(W.classify_datagrams(df))).first()
+    assert not any(isinstance(value, list) for value in group)
+
+
 def test_late_chunk_leaves_group_incomplete(spark):
     payload = b'{"short_message": "late"}'
     a, b = chunked(b"LATE0001", payload, 2)
