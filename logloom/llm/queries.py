@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.llm.code_search import nearest_codes, sign_code
+from logloom.llm.decontamination import find_passages
 from logloom.llm.language_model import score_texts
 from logloom.llm.license_scan import scan_licenses
 from logloom.llm.mixing import mix_sources
 from logloom.llm.packing import pack_documents
+from logloom.llm.repeated_runs import periodic_runs
 from logloom.llm.simhash import simhash_groups
 from logloom.llm.toxicity import score_toxicity, train_toxicity
 from logloom.llm.url_filter import judge_urls, labelled_urls, train_url_classifier
+from logloom.llm.vector_codes import compress_vectors
 from logloom.llm.vector_copies import vector_groups
+from logloom.session import materialize
 from logloom.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -103,3 +108,38 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = score_texts(read_table(spark, data_dir, "documents"), id_remainder(10) != 0)
     return scores.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def summed_runs(docs: DataFrame) -> DataFrame:
+    """Every document's periodic runs: how many, the longest, and digests of all and of what is left."""
+    found = periodic_runs(docs)
+    longest = F.array_sort("runs", lambda a, b: F.when(a["length"] != b["length"], b["length"] - a["length"])
+                           .when(a["start"] != b["start"], a["start"] - b["start"])
+                           .otherwise(a["period"] - b["period"]).cast("int"))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    text = F.when(F.size("runs") > 0, F.concat(F.array_join(lines, "\n"), F.lit("\n"))).otherwise("")
+    return found.withColumn("top", F.get(longest, F.lit(0))).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.floor(F.col("top.length") * 1000 / F.col("top.period")).alias("exponent_milli"),
+        F.sha2(text, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's code and error, its label's total error, and a digest of the codebooks."""
+    coded, codebooks = compress_vectors(read_table(spark, data_dir, "embeddings"))
+    coded = materialize(coded, "coded-vectors")
+    totals = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return coded.join(totals, coded["label"].eqNullSafe(totals["of"])).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(digest).alias("codebooks_sha256"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is benchmark text, and of which items."""
+    found = find_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["words"])
+    names = F.array_sort(F.transform("items", lambda item: item.cast("string")))
+    return found.select(
+        "doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
