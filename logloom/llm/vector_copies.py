@@ -19,11 +19,12 @@ from logloom.llm.components import components
 from logloom.session import materialize
 
 MIN_COSINE = 0.95
-TREES = 4
+# Near vectors may part at each level, so there is a tree for each, and at least so many.
+LEAST_TREES = 6
 LEAF_VECTORS = 512
 # Half the width of the band around a split whose vectors go to both sides, as
 # a share of the largest projected distance of two linked vectors.
-SPILL = 0.12
+SPILL = 0.03
 # The trees' thresholds are medians of so many vectors, drawn by a hash of their id.
 SAMPLE_VECTORS = 20_000
 LEAST_IN_NODE = 16
@@ -57,11 +58,12 @@ class Forest:
         draw = np.random.default_rng(SEED)
         self.length = sample.shape[1]
         self.depth = max(0, int(np.ceil(np.log2(max(1, vectors) / LEAF_VECTORS))))
-        directions = draw.normal(size=(TREES, self.depth, self.length))
+        self.trees = max(LEAST_TREES, self.depth)
+        directions = draw.normal(size=(self.trees, self.depth, self.length))
         self.directions = directions / np.linalg.norm(directions, axis=2, keepdims=True)
         self.band = SPILL * np.sqrt(2 - 2 * min_cosine)
         self.medians: list[list[tuple[np.ndarray, np.ndarray, float]]] = []
-        for tree in range(TREES):
+        for tree in range(self.trees):
             node, levels = np.zeros(len(sample), np.int64), []
             for level in range(self.depth):
                 along = sample @ self.directions[tree, level]
@@ -84,7 +86,7 @@ class Forest:
     def leaves(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of row and leaf, a leaf's number being unique among all trees."""
         found = []
-        for tree in range(TREES):
+        for tree in range(self.trees):
             along = rows @ self.directions[tree].T if self.depth else None
             row, node = np.arange(len(rows)), np.zeros(len(rows), np.int64)
             for level in range(self.depth):
@@ -173,8 +175,9 @@ def vector_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFra
                             pa.array([0, *ends], pa.int32()), pa.array(leaf))],
                         ["vector", "first_id", "copies", "leaves"])
 
+    kind = dict(distinct.dtypes)["vector"]
     placed = materialize(distinct.mapInArrow(
-        place, "vector array<float>, first_id long, copies long, leaves array<long>"), "leaves")
+        place, f"vector {kind}, first_id long, copies long, leaves array<long>"), "leaves")
     blocks = placed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").agg(
         F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).cast("int").alias("blocks"))
     spread = placed.withColumn("leaf", F.explode("leaves")).join(blocks, "leaf").withColumn(

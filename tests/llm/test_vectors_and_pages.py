@@ -47,6 +47,8 @@ def test_vector_groups_match_all_pairs(spark, monkeypatch):
     assert all(a[1] <= b[1] for a, b in zip(found, want))
     assert [a[2:] for a in found] == [a[2:] for a in want]
     assert vector_copies.vector_groups(table.filter("false")).count() == 0
+    wide = table.withColumn("embedding", F.col("embedding").cast("array<double>"))
+    assert sorted(tuple(r) for r in vector_copies.vector_groups(wide).collect()) == found
 
 
 def test_nearest_codes_match_brute_force(spark):
