@@ -22,8 +22,10 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logloom.functions.json_text import json_value
+
 # Possessive 's after a letter, followed by a non-word character or the end.
-POSSESSIVE_PATTERN = r"(\p{L})'s([^\p{L}\p{M}\p{N}]|$)"
+POSSESSIVE_PATTERN = r"(?<=\p{L})'s(?![\p{L}\p{M}\p{N}])"
 # One text token: a maximal run of letters, marks and digits.
 TEXT_TOKEN_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 # One standard token (catch-all and alternative analyzer). The quantifiers are
@@ -59,7 +61,7 @@ def keyword(col, case_sensitive: bool = False) -> Column:
 def text_tokens(col) -> Column:
     """Text tokens of a message field, in order, with repeats (null stays null)."""
     lowered = F.lower(_col(col))
-    stripped = F.regexp_replace(lowered, POSSESSIVE_PATTERN, "$1$2")
+    stripped = F.regexp_replace(lowered, POSSESSIVE_PATTERN, "")
     return F.regexp_extract_all(stripped, F.lit(TEXT_TOKEN_PATTERN), 0)
 
 
@@ -77,13 +79,14 @@ def standard_tokens(col, stop_words=ENGLISH_STOP_WORDS) -> Column:
     return F.filter(tokens, lambda t: ~F.array_contains(stops, t))
 
 
-def extra_leaf_values(extra_json, parsed: Column | None = None) -> Column:
+def extra_leaf_values(extra, parsed: Column | None = None) -> Column:
     """Every string, number or boolean leaf inside a JSON object, as text.
 
-    Object keys are not values; JSON nulls give nothing. Arrays and nested
-    objects are walked to any depth by one JVM-side pattern over the JSON
-    text, so numbers keep the text they were written with. ``parsed`` (the
-    text already parsed as a Variant) saves parsing it again.
+    ``extra`` holds the object as text or as Variant. Object keys are not
+    values; JSON nulls give nothing. Arrays and nested objects are walked to any
+    depth by one JVM-side pattern over the JSON text, so numbers keep the text
+    they were written with. ``parsed`` (the object as a Variant) saves parsing
+    the text again.
     """
     # Scanning left to right, each match consumes a whole key (ending in
     # ':'), a whole string value (in quotes) or a bare number / true /
@@ -91,7 +94,7 @@ def extra_leaf_values(extra_json, parsed: Column | None = None) -> Column:
     string = r"\"[^\"\\]*+(?:\\.[^\"\\]*+)*+\""
     leaf = (string + r"\s*:|" + string + r"|"
             r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false")
-    text = _col(extra_json)
+    text = _col(extra).cast("string")
     matches = F.filter(F.regexp_extract_all(text, F.lit(leaf), 0), lambda m: ~m.endswith(":"))
 
     def value(m: Column) -> Column:
@@ -104,7 +107,7 @@ def extra_leaf_values(extra_json, parsed: Column | None = None) -> Column:
 
     leaves = F.filter(F.transform(matches, value), lambda v: v.isNotNull() & (v != F.lit("")))
     # Text that is not JSON holds no leaves.
-    valid = (F.try_parse_json(text) if parsed is None else parsed).isNotNull()
+    valid = (json_value(extra) if parsed is None else parsed).isNotNull()
     return F.when(valid, leaves)
 
 
@@ -143,7 +146,7 @@ def analyze_text(words: str | None) -> list[str]:
     """Text tokens of literal search words, as :func:`text_tokens` gives them."""
     if words is None:
         return []
-    stripped = _POSSESSIVE_RE.sub(r"\1\2", words.lower())
+    stripped = _POSSESSIVE_RE.sub("", words.lower())
     return _TEXT_TOKEN_RE.findall(stripped)
 
 

@@ -18,12 +18,11 @@ from __future__ import annotations
 import fnmatch
 from collections.abc import Callable, Iterable, Sequence
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from logloom.functions import analysis as A
+from logloom.functions.json_text import json_value
 
 
 def _true() -> Column:
@@ -241,59 +240,43 @@ def near(col, words: str, slop: int, analyzer=A.analyze_text, tokenizer=A.text_t
         return _false()
     c = _col(col)
     pre = _contains_all(F.lower(c), set(tokens))
-    toks = tokenizer(c)
-    if len(set(tokens)) == len(tokens):
-        # Distinct words sit at distinct positions by construction. For each
-        # word, the offsets p - i where it occurs; a match exists when some
-        # window [s, s + slop] (s one of those offsets) holds an offset of
-        # every word.
-        def offsets_of(w: str, i: int) -> Column:
-            return F.filter(F.transform(toks, lambda t, p: F.when(t == F.lit(w), p - F.lit(i))),
-                            lambda x: x.isNotNull())
-
-        offsets = [offsets_of(w, i) for i, w in enumerate(tokens)]
-        per_word = F.array(*offsets)
-        test = F.exists(F.flatten(per_word), lambda s: F.forall(
-            per_word, lambda arr: F.exists(arr, lambda x: (x >= s) & (x <= s + F.lit(slop)))))
-    else:
-        test = _near_repeated_udf(slop, tokens)(toks)
-    return c.isNotNull() & pre & _safe(test)
-
-
-def _near_repeated_udf(slop: int, words: list[str]):
-    """Exact proximity test when a word repeats, so positions must differ.
-
-    For a window start s, word i may sit in [s + i, s + i + slop]; copies of
-    one word need distinct positions, which a greedy left-to-right assignment
-    finds when one exists (all windows have the same width).
+    return c.isNotNull() & pre & _safe(_positions_near(tokenizer(c), tokens, slop))
+
+
+def _positions_near(toks: Column, words: list[str], slop: int) -> Column:
+    """One pass over the text with a window that ends at offset ``e``: there,
+    word ``i`` may stand from ``e - slop + i`` to ``e + i``.
+
+    The pass counts the places that each word had up to the end of its window.
+    A word takes the last of them; one that comes again in ``words`` leaves the
+    later places to its later copies.
     """
-    @F.pandas_udf(T.BooleanType())
-    def test(tokens: pd.Series) -> pd.Series:
-        def one(toks) -> bool:
-            if toks is None:
-                return False
-            where: dict[str, list[int]] = {}
-            for p, t in enumerate(toks):
-                where.setdefault(t, []).append(p)
-            if any(w not in where for w in words):
-                return False
-            starts = sorted({p - i for i, w in enumerate(words) for p in where[w]})
-            for s in starts:
-                used: set[int] = set()
-                ok = True
-                for i, w in enumerate(words):
-                    lo, hi = s + i, s + i + slop
-                    pick = next((p for p in where[w] if lo <= p <= hi and p not in used), None)
-                    if pick is None:
-                        ok = False
-                        break
-                    used.add(pick)
-                if ok:
-                    return True
-            return False
-        return tokens.apply(one)
-
-    return test
+    distinct = A.distinct_in_order(words)
+
+    def places(word: str) -> Column:
+        return F.filter(F.transform(toks, lambda t, p: F.when(t == word, p)), lambda p: p.isNotNull())
+
+    def sweep(row: Column) -> Column:
+        def step(state: Column, e: Column) -> Column:
+            seen = [state[f"seen{i}"] + F.when(F.get(row["toks"], e + i) == w, 1).otherwise(0)
+                    for i, w in enumerate(words)]
+            fits = _true()
+            for i, w in enumerate(words):
+                copies = [j for j in range(i, len(words)) if words[j] == w]
+                own = [seen[j] - later for later, j in enumerate(copies)]
+                last = F.least(*own) if len(own) > 1 else own[0]
+                place = F.get(row[f"places{distinct.index(w)}"], last - 1)
+                fits = fits & F.coalesce(place >= e + (i - slop), _false())
+            return F.struct((state["found"] | fits).alias("found"),
+                            *(n.alias(f"seen{i}") for i, n in enumerate(seen)))
+
+        start = F.struct(_false().alias("found"), *(F.lit(0).alias(f"seen{i}") for i in range(len(words))))
+        ends = F.sequence(F.lit(1 - len(words)), F.size(row["toks"]) - 1)
+        return F.aggregate(ends, start, step, lambda state: state["found"])
+
+    # A list of one row gives the arrays a name, so that they are made once a text.
+    row = F.struct(toks.alias("toks"), *(places(w).alias(f"places{i}") for i, w in enumerate(distinct)))
+    return F.when(F.size(toks) >= len(words), F.transform(F.array(row), sweep)[0])
 
 
 def glob_to_like(pattern: str) -> str:
@@ -353,13 +336,14 @@ def fuzzy(col, word: str, max_edits: int | None = None, text: bool = True) -> Co
 # ------------------------------------------------------------------- extra
 
 def extra_value(key: str, json_col="extra") -> Column:
-    """The top-level value under ``key`` of a JSON-object column, as a Variant.
+    """The top-level value under ``key`` of a JSON object, as a Variant.
 
+    The column holds the object as text or as Variant; of a stored Variant only
+    this key is read.
     A dot in ``key`` is part of the key, not a path step.
     """
     escaped = key.replace("\\", "\\\\").replace("'", "\\'")
-    v = F.try_parse_json(_col(json_col))
-    return F.try_variant_get(v, f"$['{escaped}']", "variant")
+    return F.try_variant_get(json_value(json_col), f"$['{escaped}']", "variant")
 
 
 def json_kind(type_name: Column) -> Column:
