@@ -187,6 +187,40 @@ def test_blank_searches_on_the_days_of_their_bounds(spark):
     assert found == {(b[0], i) for b in bodies for i in b[2]}
 
 
+def test_numbers_are_compared_as_written(spark):
+    extras = ['{"k": 1.50}', '{"k": 1.5}', '{"k": 1e3}', '{"k": "1.50"}', '{"k": true}', '{"k": [1.50]}', None,
+              '{"k": "Long value"}', '{"a.b": "Long"}']
+    messages = spark.createDataFrame([(str(i), e) for i, e in enumerate(extras)], "id string, extra string").selectExpr(
+        "id", "timestamp'2024-03-01 00:00:00' as timestamp", "extra")
+    asked = {("1.50", "k", "any"): "03", ("1e3", "k", "all"): "2", ("1000.0", "k", "any"): "", ("true", "k", "any"): "",
+             ("LONG V", "k", "prefix"): "7", ("lo", "a.b", "prefix"): "8", ("1.5", "k", "prefix"): "013"}
+    bodies = [(str(i), json.dumps({"query": q, "field": f"extra.{f}", "kind": kind}))
+              for i, (q, f, kind) in enumerate(asked)]
+    pages, _ = RQ.search_many(messages, RQ.normalize_requests(
+        spark.createDataFrame(bodies, "request_id string, body string")))
+    found = {(str(i), m) for i, own in enumerate(asked.values()) for m in own}
+    assert {(r["request_id"], r["id"]) for r in pages.collect()} == found
+
+
+def test_far_dates_do_not_cost_searches_without_words(spark):
+    times = ["0001-01-02 00:00:00", "1970-01-01 00:00:00", *["2024-03-01 10:00:00"] * 2500, "9999-12-31 23:59:59"]
+    messages = spark.createDataFrame([(f"{i:05}", t) for i, t in enumerate(times)], "id string, t string").selectExpr(
+        "id", "timestamp(t) as timestamp")
+    spans = spark.createDataFrame(
+        [("all", None, None), ("new", "2024-03-01 10:00:00", None), ("old", None, "2024-03-01 10:00:00"),
+         ("two", "1970-01-01 00:00:00", "1970-01-01 00:00:00"), ("gap", "1980-01-01 00:00:00", "1990-01-01 00:00:00")],
+        "request_id string, f string, t string").selectExpr(
+        "request_id", "timestamp(f) from_ts", "timestamp(t) to_ts")
+    counts = RQ.TimeCounts(messages)
+    counted = counts.spans(spans)
+    assert {r["request_id"]: r["n"] for r in counted.collect()} == {
+        "all": 2503, "new": 2501, "old": 2502, "two": 1, "gap": 0}
+    newest = {}
+    for r in counts.newest(counted, 3).collect():
+        newest.setdefault(r["request_id"], set()).add(int(r["id"]))
+    assert newest == {"all": {2502, 2, 3}, "new": {2502, 2, 3}, "old": {2, 3, 4}, "two": {1}}
+
+
 def test_combined_searches_equal_single_filters(spark, small_dir):
     messages = read_table(spark, small_dir, "log_messages").cache()
     requests = RQ.normalize_requests(read_table(spark, small_dir, "search_requests")).cache()
