@@ -1,89 +1,163 @@
-"""Chunk reassembly across micro-batches.
+"""Chunk reassembly across micro-batches, with the waiting chunks in Spark's state store.
 
-Chunks whose group is not decided yet wait in a small table beside the
-stream's checkpoint. Each micro-batch adds its own chunks, and runs the same
-reassembly on them as a batch job does. A complete group is passed on at once. An
-incomplete one is given up when datagrams have arrived that are later than its
-window by ``patience`` seconds; until then pieces from a slow relay still join it. No
-chunk is dropped for being late.
+Each group of chunks is a key of the state. A complete group is passed on at
+once. An incomplete one is given up when datagrams have arrived that are later
+than its window by ``PATIENCE_SECONDS``; until then pieces from a slow relay
+still join it. State lives in the stream's checkpoint, so a restart goes on where
+the last finished micro-batch ended.
 
-The keys of decided groups are remembered, so further copies of their chunks
-do not open them again, however late they come.
+A decided group is remembered for ``REMEMBERED_SECONDS`` after that, so that
+further copies of its chunks do not open it again. Then its key is dropped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import sys
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from logloom.session import materialize
 from logloom.sources import wire as W
 
+# Python workers may not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PATIENCE_SECONDS = 600
-GROUP = ["sender", "msg_id"]
-CHUNK_COLUMNS = [*GROUP, "seq", "count", "body", "payload", "received_at"]
-
-
-def _slot(state_path: str, batch_id: int) -> str:
-    """The waiting chunks after a micro-batch; a replay finds the state before it intact."""
-    return f"{state_path}/waiting-{batch_id % 2}"
-
-
-def settle_datagrams(datagrams: DataFrame, batch_id: int, state_path: str,
-                     patience: int = PATIENCE_SECONDS) -> DataFrame:
-    """Units (see :func:`logloom.sources.wire.decided_units`) that micro-batch
-    ``batch_id`` decides. Micro-batches run one after the other from 0."""
-    spark = datagrams.sparkSession
-    classified = W.classify_datagrams(datagrams)
-    latest = datagrams.agg(F.max("received_at").alias("latest"))
-    waiting = classified.filter("chunk_ok").select(*CHUNK_COLUMNS)
-    wrong = None
-    if batch_id > 0:
-        before = spark.read.parquet(_slot(state_path, batch_id - 1))
-        latest = latest.unionByName(before.agg(F.max("latest").alias("latest")))
-        known = spark.read.parquet(f"{state_path}/decided").filter(F.col("batch") < batch_id)
-        known = known.join(waiting.select(*GROUP).distinct(), GROUP, "left_semi").select(
-            *GROUP, "group_count")
-        # A copy for a decided group only counts where it contradicts the group.
-        wrong = waiting.join(known, GROUP).filter("count != group_count").select(
-            "sender", "received_at", "payload", F.lit(None).cast("int").alias("chunks"),
-            F.lit("bad_chunk").alias("error"))
-        waiting = waiting.join(known, GROUP, "left_anti").unionByName(
-            before.filter("sender is not null").select(*CHUNK_COLUMNS))
-    horizon = latest.agg(F.max("latest").alias("latest")).first()["latest"]
-    late = F.col("first_at") + F.expr(f"INTERVAL {W.CHUNK_WINDOW_SECONDS + patience} SECONDS")
-    settled = _settle(waiting, late < F.lit(horizon), batch_id, state_path, horizon)
-    units = W.single_units(classified).unionByName(settled)
-    return units if wrong is None else units.unionByName(wrong)
-
-
-def give_up_waiting(spark: SparkSession, state_path: str) -> DataFrame:
-    """The ``incomplete`` rejects of all groups that still wait.
+REMEMBERED_SECONDS = 86_400
+WINDOW = W.CHUNK_WINDOW_SECONDS * 1_000_000
+CHUNK_STATE = "received long, seq int, payload binary, count int, body binary"
+UNIT = "sender string, received long, payload binary, chunks int, error string"
+STREAM_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Datagrams that are no chunks tell the time as well.
+    "spark.sql.streaming.multipleWatermarkPolicy": "max",
+}
+
+
+class Chunk(NamedTuple):
+    """A chunk as the state holds it; the least one of a group came first."""
+
+    received: int  # microseconds since 1970
+    seq: int
+    payload: bytes
+    count: int
+    body: bytes
+
+
+class ChunkGroup(StatefulProcessor):
+    """The chunks of one message: kept until it is complete or given up."""
+
+    def __init__(self, remembered: int):
+        self.remembered = remembered
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.waiting = handle.getListState("waiting", CHUNK_STATE)
+        self.decided = handle.getValueState("decided", "count int")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        sender = key[0]
+        new = [self.chunk(row[name] for name in Chunk._fields) for row in rows]
+        if self.decided.exists():
+            # A copy for a decided group only counts where it contradicts the group.
+            count = self.decided.get()[0]
+            yield from (self.unit(sender, c, "bad_chunk") for c in new if c.count != count)
+            return
+        chunks = self.kept() + new
+        first = min(chunks)
+        pieces: dict[int, Chunk] = {}
+        for c in chunks:
+            if c.count == first.count and c.received <= first.received + WINDOW:
+                pieces[c.seq] = min(c, pieces.get(c.seq, c))
+        if len(pieces) == first.count:
+            whole = b"".join(pieces[seq].body for seq in sorted(pieces))
+            yield Row(sender=sender, received=first.received, payload=whole, chunks=first.count, error=None)
+            yield from self.decide(sender, chunks, timerValues)
+        else:
+            self.waiting.put(chunks)
+            self.set_timer(first.received + WINDOW, timerValues)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        if self.decided.exists():
+            self.decided.clear()
+        elif chunks := self.kept():
+            yield self.unit(key[0], min(chunks), "incomplete")
+            yield from self.decide(key[0], chunks, timerValues)
+
+    @staticmethod
+    def chunk(values) -> Chunk:
+        return Chunk(*(bytes(v) if isinstance(v, bytearray) else v for v in values))
+
+    def kept(self) -> list[Chunk]:
+        return [*map(self.chunk, self.waiting.get())] if self.waiting.exists() else []
+
+    def decide(self, sender, chunks: list[Chunk], timerValues) -> Iterator[Row]:
+        """Forget the chunks, remember the group, and report those that contradict it."""
+        first = min(chunks)
+        self.waiting.clear()
+        self.decided.update((first.count,))
+        self.set_timer(first.received + self.remembered * 1_000_000, timerValues)
+        yield from (self.unit(sender, c, "bad_chunk") for c in chunks if c.count != first.count)
+
+    def set_timer(self, at: int, timerValues) -> None:
+        """Replace the group's timer; one in the past would never ring."""
+        for timer in list(self.handle.listTimers()):
+            self.handle.deleteTimer(timer)
+        self.handle.registerTimer(max(at // 1000, timerValues.getCurrentWatermarkInMs() + 1))
+
+    @staticmethod
+    def unit(sender, chunk: Chunk, error: str) -> Row:
+        return Row(sender=sender, received=chunk.received, payload=chunk.payload, chunks=None, error=error)
+
+    def close(self) -> None:
+        pass
+
+
+def decided_stream(datagrams: DataFrame, patience: int = PATIENCE_SECONDS,
+                   remembered: int = REMEMBERED_SECONDS) -> DataFrame:
+    """Units (see :func:`logloom.sources.wire.decided_units`) of a datagram stream, as they are decided.
+
+    Chunks received over ``patience`` seconds before the latest datagram are left
+    out: their groups have been given up.
+    """
+    classified = W.classify_datagrams(datagrams.withWatermark("received_at", f"{patience} seconds"))
+    chunks = classified.filter("chunk_ok").withColumn("received", F.unix_micros("received_at"))
+    groups = chunks.groupBy("sender", "msg_id").transformWithState(
+        ChunkGroup(remembered), UNIT, "Append", "EventTime").select(
+        "sender", F.timestamp_micros("received").alias("received_at"), "payload", "chunks", "error")
+    return W.single_units(classified).unionByName(groups)
+
+
+@contextmanager
+def stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside the block keep ``STREAM_CONF``; the session does not."""
+    before = {name: spark.conf.get(name, None) for name in STREAM_CONF}
+    try:
+        for name, value in STREAM_CONF.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def give_up_waiting(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The rejects of all groups that still wait in a stopped stream's checkpoint.
 
     For a capture that has ended; a live stream gives them up by itself.
     """
-    states = spark.read.parquet(f"{state_path}/waiting-*")
-    number = states.agg(F.max("number")).first()[0]
-    last = states.filter(F.col("number") == number)
-    horizon = last.agg(F.max("latest")).first()[0]
-    waiting = last.filter("sender is not null").select(*CHUNK_COLUMNS)
-    return _settle(waiting, F.lit(True), number + 1, state_path, horizon)
-
-
-def _settle(waiting: DataFrame, give_up, batch_id: int, state_path: str, horizon) -> DataFrame:
-    """Units of the groups that are complete or given up; writes the state after it."""
-    spark = waiting.sparkSession
-    members = materialize(W.chunk_members(waiting), "chunk-members")
-    groups = materialize(W.chunk_groups(members).withColumn(
-        "decided", F.col("complete") | F.coalesce(give_up, F.lit(False))), "chunk-groups")
-    decided = groups.filter("decided")
-    decided.select(*GROUP, "group_count").write.mode("overwrite").option(
-        "partitionOverwriteMode", "static").parquet(f"{state_path}/decided/batch={batch_id}")
-    # One row without a chunk carries the latest arrival on.
-    mark = spark.range(1).select(F.lit(horizon).cast("timestamp").alias("latest"))
-    undecided = groups.filter("not decided").select(*GROUP)
-    left = members.join(undecided, GROUP, "left_semi")
-    left.select(*CHUNK_COLUMNS).unionByName(mark, allowMissingColumns=True).withColumn(
-        "number", F.lit(batch_id).cast("long")).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(_slot(state_path, batch_id))
-    return W.group_units(decided).unionByName(
-        W.contradicting_units(members.join(undecided, GROUP, "left_anti")))
+    with stream_settings(spark):
+        state = spark.read.format("statestore").option("stateVarName", "waiting").load(checkpoint)
+        chunks = state.select(F.col("key.sender").alias("sender"), F.col("key.msg_id").alias("msg_id"),
+                              F.timestamp_micros("list_element.received").alias("received_at"), "list_element.*")
+        members = W.chunk_members(chunks)
+        return W.group_units(W.chunk_groups(members)).unionByName(W.contradicting_units(members))
