@@ -83,7 +83,7 @@ def gelf_error(text: Column, gelf: Column) -> Column:
     bad_ts = present("timestamp") & ~(
         is_number_type(F.col(_type_col("timestamp")))
         & seconds.isNotNull() & (seconds >= 0) & (seconds <= MAX_UNIX_SECONDS))
-    return (F.when(text == "", F.lit("empty"))
+    return (F.when(text.isNull() | (text == ""), F.lit("empty"))
             .when(gelf.isNull(), F.lit("bad_json"))
             .when(bad_field, F.lit("bad_field"))
             .when(bad_ts, F.lit("bad_timestamp")))

@@ -215,3 +215,27 @@ def test_long_tokens_do_not_exhaust_the_matcher(spark):
                             A.extra_leaf_values("extra").alias("leaves")).collect():
         assert row["tokens"] == A.analyze_standard(row["text"])
         assert row["leaves"] == [row["text"] + '"' * 9_000]
+
+
+def test_highly_compressed_payloads_pass_in_small_batches(spark, monkeypatch):
+    import gzip
+    import zlib
+
+    monkeypatch.setattr(W, "BATCH_TEXT_BYTES", 1 << 20)
+    text = b"{" + b" " * 3_000_000 + b"}"
+    packed = [gzip.compress(text), zlib.compress(text), gzip.compress(text[:9]) + gzip.compress(text[9:]) + b"\0\0"]
+    rows = [(i, packed[i % 3]) for i in range(120)] + [
+        (1000, packed[0][:-9]), (1001, packed[1][:50]), (1002, packed[0] + b"x"), (1003, None), (1004, b""),
+        (1005, gzip.compress(b"\xff")), (1006, b"\x1f\x8b"), (1007, b"y")]
+    found = W.decompress_payloads(spark.createDataFrame(rows, "id long, payload binary").repartition(4))
+    kept = {r["id"]: (r["n"], r["error"]) for r in found.selectExpr("id", "length(text) n", "error").collect()}
+    assert all(kept[i] == (len(text), None) for i in range(120))
+    assert [kept[i][1] for i in range(1000, 1008)] == [
+        "bad_compression", "bad_compression", "bad_compression", "empty", "empty", "bad_json", "bad_compression", None]
+    short = W.decompress_payloads(spark.createDataFrame(rows[:3], "id long, payload binary"), longest=1 << 20)
+    assert {r["error"] for r in short.collect()} == {"bad_compression"}
+
+
+def test_records_without_text_are_empty(spark):
+    rows = spark.createDataFrame([(None,), (" \r\n",)], "value string")
+    assert [r["error"] for r in G.parse_gelf(rows).collect()] == ["empty", "empty"]
