@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from logloom.llm.tokens import Numbers
 from logloom.session import materialize
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 12 << 20
 # Discount and strength of the restaurants of preceding words and of their parent.
 CONTEXT = (0.7, 10.0)
 PARENT = (0.7, 100.0)
@@ -102,6 +102,13 @@ class Block:
         self.ids = hash_array(np.array(list(numbers), object), categorize=False)
         self.keys = pair_keys(self.ids[self.before], self.ids[self.word])
 
+    def dealt(self, shards: int) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs' order by shard and words, which the order of texts doesn't change, and the shards' ends."""
+        shard = ((self.keys >> np.uint64(20)) % np.uint64(shards)).astype(np.int64)
+        rank = np.argsort(np.argsort(self.ids))
+        order = np.argsort((shard * len(rank) + rank[self.before]) * len(rank) + rank[self.word])
+        return order, np.cumsum(np.bincount(shard, minlength=shards))
+
     def trained(self, training: np.ndarray) -> np.ndarray:
         """How often the training texts hold each pair."""
         used = np.repeat(training, self.lengths)
@@ -190,18 +197,16 @@ def count_pairs(dealt: DataFrame, shards: int) -> DataFrame:
 
     ``REPEATED``: a pair (``id``, ``next``) that occurs ``n`` times, more than
     once. ``WORD``: a part of a word's count ``n`` and of its distinct followers
-    and preceders. ``TOTALS``: counts of pairs that other blocks hold as well,
-    for one block. ``ASKED``: the words of a block.
+    and preceders. ``TOTALS``: the counts of a block's pairs in shard ``id``, in
+    the order in which it sent them. ``ASKED``: the words of a block.
     """
     def count(key, table):
         import pyarrow as pa
 
         block = Block(table["text"].to_pylist())
         counts = block.trained(table["training"].to_numpy())
-        shard = (block.keys >> np.uint64(20)) % np.uint64(shards)
-        order = np.argsort(shard, kind="stable")  # pairs stay sorted by the word before
-        cuts = np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
-        parts = [order[a:b] for a, b in zip(cuts, cuts[1:])]
+        order, ends = block.dealt(shards)
+        parts = np.split(order, ends[:-1])
         number = key[0].as_py()
         return pa.table([
             pa.array([*range(shards), -1 - number], pa.int64()),
@@ -232,10 +237,7 @@ def count_pairs(dealt: DataFrame, shards: int) -> DataFrame:
         _, first, place = np.unique(keys, return_index=True, return_inverse=True)
         total = np.bincount(place, counts, len(first)).astype(np.int64)
         ends = np.cumsum([len(x) // 4 for x in table["counts"].to_pylist()])
-        answers = []
-        for start, end in zip([0, *ends], ends):
-            other = start + np.flatnonzero(total[place[start:end]] != counts[start:end])
-            answers.append((keys[other].tobytes(), total[place[other]].astype("<i8").tobytes()))
+        answers = [total[place[start:end]].astype("<u4").tobytes() for start, end in zip([0, *ends], ends)]
         held = total > 0
         before, words, total = before[first[held]].view(np.int64), words[first[held]].view(np.int64), total[held]
         ids, n, preceders = _sums(words, total, np.ones(len(words)))
@@ -245,7 +247,7 @@ def count_pairs(dealt: DataFrame, shards: int) -> DataFrame:
             rows(REPEATED, id=before[more], next=words[more], n=total[more]),
             rows(WORD, id=ids, n=n, preceders=preceders),
             rows(WORD, id=contexts, followers=followers),
-            rows(TOTALS, block=blocks, keys=[a[0] for a in answers], counts=[a[1] for a in answers])])
+            rows(TOTALS, block=blocks, id=np.full(len(blocks), key[0].as_py()), counts=answers)])
 
     parts = dealt.groupBy("block").applyInArrow(
         count, "shard long, block long, before binary, words binary, counts binary")
@@ -348,7 +350,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     dealt = docs.select(
         F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"),
         F.coalesce(training, F.lit(False)).alias("training"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"))
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"))
     with short_shuffles(docs.sparkSession):
         counted = count_pairs(dealt, 2 * blocks)
         fitted, history = fit_words(counted)
@@ -371,20 +373,19 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     asked = counted.filter(F.col("kind") == ASKED).select("block", "keys").mapInArrow(
         split, "block long, id long")
     sent = asked.join(fitted, "id").unionByName(
-        counted.filter(F.col("kind") == TOTALS).select("block", "keys", "counts"), allowMissingColumns=True)
+        counted.filter(F.col("kind") == TOTALS).select("block", "id", "counts"), allowMissingColumns=True)
+    shards = 2 * blocks
 
     def score(table, known):
         import pyarrow as pa
         import pyarrow.compute as pc
 
         block = Block(table["text"].to_pylist())
-        customers = block.trained(table["training"].to_numpy())
-        totals = known.filter(pc.is_valid(known["keys"]))
-        keys, counts = (np.frombuffer(b"".join(totals[name].to_pylist()), kind)
-                        for name, kind in (("keys", np.uint64), ("counts", np.int64)))
-        order = np.argsort(block.keys)
-        customers[order[np.searchsorted(block.keys, keys, sorter=order)]] = counts
-        known = known.filter(pc.is_valid(known["id"]))
+        is_total = pc.is_valid(known["counts"])
+        totals = known.filter(is_total).sort_by("id")
+        customers = np.zeros(len(block.keys), np.int64)
+        customers[block.dealt(shards)[0]] = np.frombuffer(b"".join(totals["counts"].to_pylist()), "<u4")
+        known = known.filter(pc.invert(is_total))
         order = np.argsort(block.ids)
         place = order[np.searchsorted(block.ids, known["id"].to_numpy().view(np.uint64), sorter=order)]
         n = np.zeros(len(block.ids), np.int64)
