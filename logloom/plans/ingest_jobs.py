@@ -142,11 +142,11 @@ def ingested_store_search(spark: SparkSession, data_dir: str, words: str = "time
 
     Ingests ``gelf_lines`` as one batch, then searches the written store with
     the time bounds also applied to the ``day`` partition column, so whole
-    day folders outside the range are never listed or read. Columns as in
+    day folders outside the range are never listed or read, and the page reads only
+    the newest days that fill it. Columns as in
     :func:`logloom.operators.search.search`.
     """
     store, rejects, stats = _job_dirs(spark, out_dir, "store-search")
     I.ingest_json_lines(spark, _lines(spark, data_dir), store, rejects, "lines-0", stats)
     messages = read_messages(spark, store)
-    return S.search(messages, P.text_match("short_message", words), start, end, limit, offset,
-                    prune_days=True)
+    return S.search_newest_days(messages, P.text_match("short_message", words), start, end, limit, offset)

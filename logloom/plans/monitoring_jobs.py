@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.functions import predicates as P
+from logloom.operators import stats as ST
 from logloom.operators import timeline as TL
 from logloom.sources.tables import read_table
 
@@ -35,6 +36,11 @@ def proximity_repeated_words(spark: SparkSession, data_dir: str, words: str = "a
     return read_table(spark, data_dir, MESSAGES).filter(P.near(field, words, slop)).select("id")
 
 
+def storage_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which hosts, severities and days fill the store, with subtotals, to decide on retention."""
+    return ST.storage_usage(read_table(spark, data_dir, MESSAGES))
+
+
 ERROR_CONTEXT_SQL = """
 WITH numbered AS (
   SELECT id, level, timestamp, lower(host) AS host,
@@ -66,3 +72,14 @@ SELECT regexp_replace(short_message, '\p{Nd}+', '#', 'g') AS pattern, count(*) A
        first(id ORDER BY timestamp DESC, id) AS latest_id
 FROM log_messages GROUP BY 1
 """
+
+STORAGE_USAGE_SQL = """
+WITH sized AS (
+  SELECT lower(host) AS host, level, day,
+         coalesce(strlen(host), 0) + coalesce(strlen(short_message), 0) + coalesce(strlen(full_message), 0)
+         + coalesce(strlen(facility), 0) + coalesce(strlen(file), 0) + coalesce(strlen(extra), 0) AS size
+  FROM log_messages)
+SELECT CAST(3 - (grouping(host) + grouping(level) + grouping(day)) AS INTEGER) AS depth, host, level, day,
+       count(*) AS messages, CAST(coalesce(sum(size), 0) AS BIGINT) AS text_bytes
+FROM sized GROUP BY ROLLUP (host, level, day)
+"""

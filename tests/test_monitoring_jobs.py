@@ -7,6 +7,7 @@ import itertools
 import pytest
 
 from logloom.functions import analysis as A
+from logloom.operators.stats import storage_usage
 from logloom.plans import monitoring_jobs as M
 from tests.conftest import assert_same_rows
 
@@ -15,11 +16,17 @@ from tests.conftest import assert_same_rows
     (M.error_context, M.ERROR_CONTEXT_SQL),
     (M.silent_hosts, M.SILENT_HOSTS_SQL),
     (M.message_patterns, M.MESSAGE_PATTERNS_SQL),
+    (M.storage_usage, M.STORAGE_USAGE_SQL),
 ])
 def test_report_matches_sql(spark, duck, sf_dir, job, sql):
     assert_same_rows(job(spark, sf_dir), duck, sql)
 
 
+def test_an_empty_store_has_a_size(spark, sf_dir):
+    nothing = spark.read.parquet(f"{sf_dir}/log_messages.parquet").filter("false")
+    assert [tuple(r) for r in storage_usage(nothing).collect()] == [(0, None, None, None, 0, 0)]
+
+
 def test_repeated_words_need_their_own_positions(spark, duck, sf_dir):
     want = set()
     for id_, text in duck.execute("SELECT id, full_message FROM log_messages "

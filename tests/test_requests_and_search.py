@@ -4,6 +4,7 @@ single-search form, and paging laws."""
 from __future__ import annotations
 
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -144,6 +145,18 @@ def test_predicate_and_negation_cover_all_rows(spark, sf_dir):
         assert messages.filter(cond).count() + messages.filter(~cond).count() == messages.count()
 
 
+def test_pages_read_only_the_newest_days_that_fill_them(spark, sf_dir):
+    messages = read_table(spark, sf_dir, "log_messages")
+    for where, limit, offset in ((P.text_match("short_message", "ok"), 20, 40), (P.term("host", "no such host"), 5, 0),
+                                 (P.value_range("level", lte=1), 100, 900)):
+        page = S.search_newest_days(messages, where, "2024-03-02 00:00:00", None, limit, offset)
+        want = S.search(messages, where, "2024-03-02 00:00:00", None, limit, offset)
+        assert sorted(map(tuple, page.collect())) == sorted(map(tuple, want.collect()))
+    near = S.search_newest_days(messages, P.text_match("short_message", "ok"), limit=5)
+    plan = near._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"day#\d+ >= (\d{4}-\d\d-\d\d)", plan)[1] > "2024-03-25"
+
+
 def test_search_plan_uses_top_k_and_no_python(spark, sf_dir):
     messages = read_table(spark, sf_dir, "log_messages")
     page = S.search(messages, P.text_match("short_message", "timed"), limit=5, offset=5)
