@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.llm.license_scan import _WORD_BYTES as WORD_BYTES
+from logloom.llm.license_scan import WORD_BYTES
 from logloom.session import materialize
 
 WINDOW_WORDS = 10

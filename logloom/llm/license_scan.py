@@ -55,12 +55,12 @@ RARE_WORDS = 4
 # Share of a notice's words that must stand at their place.
 LEAST_SHARE = 0.6
 
-_WORD_BYTES = bytes(c if c > 127 or 48 <= c < 58 or 97 <= c < 123 else 32 for c in range(256))
+WORD_BYTES = bytes(c if c > 127 or 48 <= c < 58 or 97 <= c < 123 else 32 for c in range(256))
 
 
 def split_words(text: bytes) -> list[bytes]:
     """Runs of letters, digits and non-ASCII characters, A-Z lower-cased."""
-    return text.lower().translate(_WORD_BYTES).split()
+    return text.lower().translate(WORD_BYTES).split()
 
 
 class NoticeIndex:

@@ -171,3 +171,27 @@ def test_passages_match_a_plain_search(spark, monkeypatch):
         cut[2] == []  # a no-break space is part of a word
     assert decontamination.find_passages(no_documents(spark), table).count() == 0
     assert not decontamination.find_passages(docs, table.filter("false")).filter("size(spans) > 0").count()
+
+
+def test_jobs_over_a_folder_of_tables(spark, tmp_path):
+    text = invented_text(40, 8)
+    spark.createDataFrame([(1, f"So: {text} end"), (2, "other words"), (3, None)], "doc_id long, text string"
+                          ).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(7, text), (10, text)], "item_id long, text string").write.parquet(
+        str(tmp_path / "benchmark.parquet"))
+    found = {r.doc_id: tuple(r)[1:] for r in queries.contaminated_documents(spark, str(tmp_path)).collect()}
+    ids = [hashlib.sha256(text.encode()).hexdigest() for text in ("10,7", "")]
+    assert found == {1: (42, 40, 2, ids[0], True), 2: (2, 0, 0, ids[1], False), 3: (0, 0, 0, ids[1], False)}
+    rows = [(i, np.random.default_rng(i).normal(size=32).tolist(), i % 2 or None) for i in range(90)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").write.parquet(
+        str(tmp_path / "embeddings.parquet"))
+    coded = queries.compressed_embeddings(spark, str(tmp_path)).collect()
+    assert len(coded) == 90 and all(len(r.code) == 32 and r.code == r.code.lower() for r in coded)
+    totals = collections.Counter()
+    for r in coded:
+        totals[r.vec_id % 2] += r.error
+    assert all(r.label_error == totals[r.vec_id % 2] for r in coded)
+    want = plain_codes([(i, np.float32(v), y) for i, v, y in rows], 16, 64, 2)
+    assert {r.vec_id: (bytes.fromhex(r.code), r.error) for r in coded} == want[0]
+    books = ",".join(map(str, want[1].ravel().tolist()))
+    assert {r.codebooks_sha256 for r in coded} == {hashlib.sha256(books.encode()).hexdigest()}
