@@ -1,4 +1,4 @@
-"""What hosts log over time: context of errors, silences, and kinds of message.
+"""What hosts log over time: context and forerunners of errors, silences, kinds of message and their surges.
 
 Hosts are compared as lowercased whole values. A timestamp of 1970-01-01
 00:00:00 UTC means that the message gave no time.
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.predicates import ts_lit
@@ -70,6 +70,11 @@ def host_silences(messages: DataFrame, now: dt.datetime,
     return gaps.filter(length > int(longest.total_seconds() * 1_000_000))
 
 
+def pattern(text: str = "short_message") -> Column:
+    """The kind of a message: its text with every run of digits as ``#``."""
+    return F.regexp_replace(text, r"\p{Nd}+", "#")
+
+
 def message_patterns(messages: DataFrame) -> DataFrame:
     """One row per kind of ``short_message``, which is its text with every run of
     digits as ``#``: ``pattern, messages, hosts, worst_level, first_seen, last_seen,
@@ -81,7 +86,7 @@ def message_patterns(messages: DataFrame) -> DataFrame:
     timed = F.when(F.col("timestamp") != ts_lit(NO_TIME), F.col("timestamp"))
     latest = F.struct((-F.unix_micros("timestamp")).alias("age"), "id")
     hosts = messages.groupBy(
-        F.regexp_replace("short_message", r"\p{Nd}+", "#").alias("pattern"),
+        pattern().alias("pattern"),
         F.lower("host").alias("host")).agg(
         F.count(F.lit(1)).alias("messages"), F.min("level").alias("worst_level"),
         F.min(timed).alias("first_seen"), F.max(timed).alias("last_seen"), F.min(latest).alias("latest"))
@@ -89,3 +94,69 @@ def message_patterns(messages: DataFrame) -> DataFrame:
         F.sum("messages").alias("messages"), F.count_if(F.col("host") != "").alias("hosts"),
         F.min("worst_level").alias("worst_level"), F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"), F.min("latest")["id"].alias("latest_id"))
+
+
+def daily_surges(messages: DataFrame, per_day: int = 10) -> DataFrame:
+    """``day, rank, pattern, hour_start, messages, usual``: each day's sharpest rises.
+
+    A kind of message rises where an hour has more of it than that hour of the day
+    had on average over the week before. Messages are counted per hour first; all
+    further steps see one row for each kind and hour.
+    """
+    hours = messages.filter(F.col("timestamp") != ts_lit(NO_TIME)).groupBy(
+        pattern().alias("pattern"), F.date_trunc("hour", "timestamp").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("messages"))
+    week = Window.partitionBy("pattern", F.hour("hour_start")).orderBy(
+        F.unix_date(F.to_date("hour_start"))).rangeBetween(-7, -1)
+    before = F.coalesce(F.sum("messages").over(week), F.lit(0))
+    # Seven times the rise is a whole number, so ties are ties.
+    risen = hours.withColumn("before", before).withColumn("rise", 7 * F.col("messages") - F.col("before")).filter(
+        "rise > 0").withColumn("day", F.to_date("hour_start"))
+    order = Window.partitionBy("day").orderBy(F.desc("rise"), "pattern", "hour_start")
+    return risen.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= per_day).select(
+        "day", "rank", "pattern", "hour_start", "messages", (F.col("before") / 7).alias("usual"))
+
+
+def failure_precursors(messages: DataFrame, worst_level: int = 2) -> DataFrame:
+    """``failure, warning, failures, preceded, warnings, followed``: which kinds of
+    message come on a host within the hour before ones of level 0 to ``worst_level``.
+
+    Messages never meet one by one. A warning within the hour before a failure lies
+    in the same clock hour or in the one before it, so the first and last time of each
+    kind in a host's hour tell whether there is one; the same holds the other way.
+    """
+    hour = 3_600_000_000
+    micros = F.unix_micros("timestamp")
+    rows = timed_hosts(messages).select(
+        "host", pattern().alias("pattern"), micros.alias("time"), F.floor(micros / hour).alias("hour"),
+        F.coalesce(F.col("level").between(0, worst_level), F.lit(False)).alias("critical"))
+    times = rows.groupBy("host", "hour", "pattern", "time").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("critical").alias("failures"))
+    spans = times.groupBy("host", "hour", "pattern").agg(
+        F.min("time").alias("first"), F.max("time").alias("last"),
+        F.min(F.when(F.col("failures") > 0, F.col("time"))).alias("first_failure"),
+        F.max(F.when(F.col("failures") > 0, F.col("time"))).alias("last_failure"))
+
+    def around(other: str, own: str, beside: str, step: int) -> DataFrame:
+        """For each host and hour, the kinds in it (time ``own``) and in the hour ``step`` away (``beside``)."""
+        here = spans.select("host", "hour", F.col("pattern").alias(other), F.col(own).alias("own"),
+                            F.lit(None).cast("long").alias("beside"))
+        there = spans.select("host", F.col("hour") - step, F.col("pattern").alias(other),
+                             F.lit(None).cast("long").alias("own"), F.col(beside).alias("beside"))
+        return here.union(there).groupBy("host", "hour", other).agg(
+            F.max("own").alias("own"), F.max("beside").alias("beside")).filter(
+            F.col("own").isNotNull() | F.col("beside").isNotNull())
+
+    preceded = times.filter("failures > 0").withColumnRenamed("pattern", "failure").join(
+        around("warning", "first", "last", -1), ["host", "hour"]).filter(
+        (F.col("own") < F.col("time")) | (F.col("beside") >= F.col("time") - hour)).groupBy(
+        "failure", "warning").agg(F.sum("failures").alias("preceded"))
+    followed = times.withColumnRenamed("pattern", "warning").join(
+        around("failure", "last_failure", "first_failure", 1), ["host", "hour"]).filter(
+        (F.col("own") > F.col("time")) | (F.col("beside") <= F.col("time") + hour)).groupBy(
+        "failure", "warning").agg(F.sum("n").alias("followed"))
+    totals = times.groupBy("pattern").agg(F.sum("n").alias("warnings"), F.sum("failures").alias("failures"))
+    return preceded.join(followed, ["failure", "warning"]).join(
+        totals.select(F.col("pattern").alias("failure"), "failures"), "failure").join(
+        totals.select(F.col("pattern").alias("warning"), "warnings"), "warning").select(
+        "failure", "warning", "failures", "preceded", "warnings", "followed")

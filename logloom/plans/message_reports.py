@@ -24,6 +24,7 @@ from logloom.operators import search as S
 from logloom.operators import stats as ST
 from logloom.operators import terms as TI
 from logloom.operators import text as TX
+from logloom.operators import vocabulary as V
 from logloom.operators.lookup import get_messages
 from logloom.sources import store as ST_STORE
 from logloom.sources.documents import from_documents, to_documents
@@ -532,6 +533,43 @@ WHERE list_has_all({_sql_text_tokens('full_message')}, ['timed', 'out'])
 """
 
 
+def fuzzy_index_matches(spark: SparkSession, data_dir: str, word: str = "Conection",
+                        field: str = "short_message", max_edits: int | None = None) -> DataFrame:
+    """``id`` of messages with a token within ``max_edits`` edits of the word; only the
+    vocabulary is searched for it, then the postings of the words found."""
+    postings, words = _indexed_vocabulary(spark, data_dir)
+    return V.messages_with(postings, field, V.fuzzy_terms(spark, words, field, word, max_edits))
+
+
+def pattern_index_matches(spark: SparkSession, data_dir: str, wildcard: str = "*timeout*",
+                          regex: str = "err[0-9]+", field: str = "short_message") -> DataFrame:
+    """``param_set, id``: messages with a token that fits the ``wildcard`` or the ``regex``,
+    found by way of the vocabulary's runs of three characters."""
+    postings, words = _indexed_vocabulary(spark, data_dir)
+    found = {"wildcard": V.wildcard_terms(spark, words, field, wildcard),
+             "regex": V.regex_terms(spark, words, field, regex)}
+    matches = [V.messages_with(postings, field, terms).select(F.lit(name).alias("param_set"), "id")
+               for name, terms in found.items()]
+    return matches[0].unionByName(matches[1])
+
+
+def _indexed_vocabulary(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    """The written term index of the stored messages, and the folder of its vocabulary."""
+    postings = build_term_index(spark, data_dir)
+    words = scratch_dir(spark, "vocabulary")
+    V.write_vocabulary(postings, words)
+    return postings, words
+
+
+PATTERN_INDEX_MATCHES_SQL = f"""
+SELECT 'wildcard' AS param_set, id FROM log_messages
+WHERE len(list_filter({_sql_text_tokens('short_message')}, lambda t: t LIKE '%timeout%')) > 0
+UNION ALL
+SELECT 'regex', id FROM log_messages
+WHERE len(list_filter({_sql_text_tokens('short_message')}, lambda t: regexp_full_match(t, 'err[0-9]+'))) > 0
+"""
+
+
 def index_phrase_matches(spark: SparkSession, data_dir: str,
                          words: str = "Connection timed-out",
                          field: str = "short_message") -> DataFrame:

@@ -30,6 +30,16 @@ def message_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return TL.message_patterns(read_table(spark, data_dir, MESSAGES))
 
 
+def daily_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's ten sharpest rises of a kind of message, for trouble that no single message shows."""
+    return TL.daily_surges(read_table(spark, data_dir, MESSAGES))
+
+
+def failure_precursors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kinds of message that come in the hour before critical ones, to use them as early warnings."""
+    return TL.failure_precursors(read_table(spark, data_dir, MESSAGES))
+
+
 def proximity_repeated_words(spark: SparkSession, data_dir: str, words: str = "at Session at",
                              field: str = "full_message", slop: int = 6) -> DataFrame:
     """``id`` of messages with the words near each other, each occurrence at its own position."""
@@ -73,6 +83,39 @@ SELECT regexp_replace(short_message, '\p{Nd}+', '#', 'g') AS pattern, count(*) A
 FROM log_messages GROUP BY 1
 """
 
+DAILY_SURGES_SQL = r"""
+WITH hours AS (
+  SELECT regexp_replace(short_message, '\p{Nd}+', '#', 'g') AS pattern,
+         date_trunc('hour', timestamp) AS hour_start, count(*) AS messages
+  FROM log_messages WHERE timestamp <> TIMESTAMPTZ '1970-01-01 00:00:00+00' GROUP BY ALL),
+compared AS (
+  SELECT h.pattern, h.hour_start, h.messages, coalesce(sum(b.messages), 0) AS earlier
+  FROM hours h LEFT JOIN hours b ON h.pattern = b.pattern
+   AND date_diff('hour', b.hour_start, h.hour_start) IN (24, 48, 72, 96, 120, 144, 168)
+  GROUP BY ALL),
+ranked AS (
+  SELECT *, CAST(hour_start AS DATE) AS day, row_number() OVER (
+    PARTITION BY CAST(hour_start AS DATE) ORDER BY 7 * messages - earlier DESC, pattern, hour_start) AS rank
+  FROM compared WHERE 7 * messages > earlier)
+SELECT day, CAST(rank AS INTEGER) AS rank, pattern, hour_start, messages, CAST(earlier AS DOUBLE) / 7 AS usual
+FROM ranked WHERE rank <= 10
+"""
+
+FAILURE_PRECURSORS_SQL = r"""
+WITH rows AS (
+  SELECT row_number() OVER () AS n, lower(host) AS host, timestamp, coalesce(level BETWEEN 0 AND 2, false) AS critical,
+         regexp_replace(short_message, '\p{Nd}+', '#', 'g') AS pattern
+  FROM log_messages WHERE host <> '' AND timestamp <> TIMESTAMPTZ '1970-01-01 00:00:00+00'),
+totals AS (
+  SELECT pattern, count(*) AS messages, count(*) FILTER (critical) AS failures FROM rows GROUP BY pattern)
+SELECT c.pattern AS failure, w.pattern AS warning, any_value(f.failures) AS failures,
+       count(DISTINCT c.n) AS preceded, any_value(t.messages) AS warnings, count(DISTINCT w.n) AS followed
+FROM rows c JOIN rows w ON c.host = w.host AND w.timestamp < c.timestamp
+ AND w.timestamp >= c.timestamp - INTERVAL 3600 SECOND
+JOIN totals f ON f.pattern = c.pattern JOIN totals t ON t.pattern = w.pattern
+WHERE c.critical GROUP BY c.pattern, w.pattern
+"""
+
 STORAGE_USAGE_SQL = """
 WITH sized AS (
   SELECT lower(host) AS host, level, day,

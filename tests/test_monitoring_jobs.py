@@ -17,6 +17,8 @@ from tests.conftest import assert_same_rows
     (M.silent_hosts, M.SILENT_HOSTS_SQL),
     (M.message_patterns, M.MESSAGE_PATTERNS_SQL),
     (M.storage_usage, M.STORAGE_USAGE_SQL),
+    (M.daily_surges, M.DAILY_SURGES_SQL),
+    (M.failure_precursors, M.FAILURE_PRECURSORS_SQL),
 ])
 def test_report_matches_sql(spark, duck, sf_dir, job, sql):
     assert_same_rows(job(spark, sf_dir), duck, sql)
