@@ -27,9 +27,13 @@ ARC_FIELDS = {
     2: ("url", "ip", "date", "content_type", "result_code", "checksum", "location", "offset",
         "filename", "length"),
 }
-# Records in one WARC file, which is read as a whole.
-RECORDS_PER_FILE = 10_000
-RECORD_END = "\r\n\r\n"
+# A WARC file is read as a whole, so it is closed once it is this large.
+FILE_BYTES = 32 << 20
+# Rows passed on at a time hold no more than this, but for a single larger one.
+TABLE_BYTES = 16 << 20
+RECORD_END = b"\r\n\r\n"
+# Ends each file: a gzip member of nothing, which readers pass over.
+EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 
 ARC_SCHEMA = ("record_id string, date string, type string, url string, ip string, "
               "content_type string, http_headers binary, payload binary, payload_bytes long, "
@@ -158,12 +162,13 @@ def _parsed(files: DataFrame, parse, schema: str, dropped: tuple[str, ...] = ())
 
         for batch in batches:
             for name, content in zip(*batch.columns):
-                rows = []
+                rows, size = [], 0
                 for row in parse(name.as_py(), content.as_py() or b""):
                     rows.append(row)
-                    if len(rows) == 500:
+                    size += sum(len(row[i]) for i in kept if isinstance(row[i], bytes))
+                    if len(rows) == 500 or size > TABLE_BYTES:
                         yield table(rows)
-                        rows = []
+                        rows, size = [], 0
                 if rows:
                     yield table(rows)
 
@@ -184,7 +189,8 @@ def write_warc(archives: DataFrame, path: str, key_header: str, least_bytes: int
     one with the smallest number in HTTP header ``key_header`` (then the
     smallest identifier) keeps the payload, and the others become revisits of
     it. A null content is an empty archive. The same archives always give the
-    same records, so a lost task may be repeated.
+    same records, so a lost task may be repeated. Every record is a gzip member
+    of its own, as readers that jump to single records expect.
     """
     known = _parsed(archives, parse_arc, ARC_SCHEMA, ("payload", "url", "ip")).filter(
         F.col("payload_bytes") >= least_bytes).select(
@@ -200,15 +206,25 @@ def write_warc(archives: DataFrame, path: str, key_header: str, least_bytes: int
     def render(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                rows = batch.slice(at, 500).to_pylist()
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([warc_record(row) for row in rows], pa.binary())], ["value"])
+        def file(members):
+            return pa.RecordBatch.from_arrays([pa.array([b"".join(members)], pa.binary())], ["value"])
 
+        members, size = [], 0
+        for batch in batches:
+            for at in range(batch.num_rows):
+                record = batch.slice(at, 1).to_pylist()[0]
+                members.append(gzip.compress(warc_record(record) + RECORD_END, 6, mtime=0))
+                size += len(members[-1])
+                if size >= FILE_BYTES:
+                    yield file(members)
+                    members, size = [], 0
+        if members:
+            yield file(members)
+
+    # One row is one file. As Latin-1, the option's characters are the very bytes.
     (records.mapInArrow(render, "value binary").select(F.col("value").cast("string"))
-     .write.option("lineSep", RECORD_END).option("compression", "gzip")
-     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+     .write.option("encoding", "ISO-8859-1").option("lineSep", EMPTY_MEMBER.decode("latin-1"))
+     .option("maxRecordsPerFile", 1).text(path))
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import zlib
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -144,3 +147,31 @@ def test_both_arc_versions_become_warc(spark, tmp_path):
     assert records["http://b.org/"].payload_digest == warc.digest(b"\xff\xfe binary")
     empty = warc.convert_archives(table.filter("false"), str(tmp_path / "none"), "X-Key")
     assert empty.count() == 0
+
+
+def test_each_record_is_a_gzip_member(spark, tmp_path, monkeypatch):
+    """Archives made up for the test; their pages fill several files."""
+    monkeypatch.setattr(warc, "FILE_BYTES", 2000)
+    blocks = [os.urandom(900) for _ in range(9)]
+    about = b"1 0 test\nURL IP-address Archive-date Content-type Archive-length\n"
+    content = b"filedesc://a 0.0.0.0 20240301000000 text/plain %d\n%s\n" % (len(about), about)
+    for i, block in enumerate(blocks):
+        content += b"http://a.org/%d 192.0.2.1 20240301000000 text/html %d\n%s\n" % (i, len(block), block)
+    warc.write_warc(spark.createDataFrame([("a", content)], "name string, content binary"),
+                    str(tmp_path / "warc"), "X-Key")
+    files = [path.read_bytes() for path in (tmp_path / "warc").glob("part-*")]
+    files = [content for content in files if content]  # a task without records leaves an empty file
+    assert len(files) > 1
+    records = []
+    for rest in files:
+        members = []
+        while rest:
+            inflater = zlib.decompressobj(wbits=31)
+            members.append(inflater.decompress(rest))
+            rest = inflater.unused_data
+        assert members.pop() == b""
+        records += members
+    assert len(records) == 9 and all(r.startswith(b"WARC/1.1\r\n") and r.endswith(b"\r\n\r\n") for r in records)
+    assert sorted(r.split(b"\r\n\r\n", 1)[1][:-4] for r in records) == sorted(blocks)
+    found = warc.read_warc(spark, str(tmp_path / "warc"))
+    assert {r.payload_digest for r in found.collect()} == {warc.digest(b) for b in blocks}
