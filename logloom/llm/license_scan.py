@@ -1,7 +1,7 @@
 """Licence scans with a positional index of rare words.
 
 Each notice of the licence table is indexed by word and position. A file's
-rarest licence words, by how many files hold them, are looked up there; where
+licence words are looked up there, those held by the fewest files first; where
 several point at the same place of a notice, its key phrases are verified.
 Some labels follow from a fixed phrase alone.
 """
@@ -15,6 +15,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logloom.llm.licence_texts import NOTICES
+
 # Phrases that give their label wherever their words stand in a row.
 PHRASE_LABELS = {
     "cc by": "cc-by",
@@ -22,35 +24,7 @@ PHRASE_LABELS = {
     "all rights reserved": "reserved",
 }
 
-# Notices by which files name a licence: label, text, and the phrases it must hold.
-NOTICES = [
-    ("mit", "released under the mit license", ["mit license"]),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this "
-     "software and associated documentation files to deal in the software without restriction",
-     ["permission is hereby granted free of charge"]),
-    ("apache-2.0", "licensed under the apache license version 2 0", ["apache license version 2"]),
-    ("apache-2.0", "you may not use this file except in compliance with the license you may obtain "
-     "a copy of the license at http www apache org licenses license 2 0",
-     ["apache org licenses license 2"]),
-    ("gpl-2.0", "this work is licensed under the gnu general public license version 2",
-     ["general public license version 2"]),
-    ("gpl-3.0", "this work is licensed under the gnu general public license version 3",
-     ["general public license version 3"]),
-    ("lgpl", "licensed under the gnu lesser general public license", ["lesser general public"]),
-    ("agpl", "licensed under the gnu affero general public license", ["affero general public"]),
-    ("cc-by-nc", "licensed under cc by nc 4 0", ["cc by nc"]),
-    ("cc-by-sa", "licensed under cc by sa 4 0", ["cc by sa"]),
-    ("cc-by-nd", "licensed under cc by nd 4 0", ["cc by nd"]),
-    ("cc0", "dedicated to the public domain under cc0 1 0 universal", ["cc0"]),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are "
-     "permitted provided that the following conditions are met",
-     ["redistribution and use in source and binary forms"]),
-    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0",
-     ["mozilla public license"]),
-    ("unlicense", "this is free and unencumbered software released into the public domain",
-     ["free and unencumbered software"]),
-]
-# Rarest licence words of a file that are looked up for each notice.
+# Rarest words that a file shares with a notice, which tell where the notice may stand.
 RARE_WORDS = 4
 # Share of a notice's words that must stand at their place.
 LEAST_SHARE = 0.6
@@ -64,39 +38,44 @@ def split_words(text: bytes) -> list[bytes]:
 
 
 class NoticeIndex:
-    """Postings of the notices: word -> (notice, position)."""
+    """Postings of the notices: word -> notice -> positions."""
 
     def __init__(self):
-        self.words = [text.encode().split() for _, text, _ in NOTICES]
-        self.keys = [[key.encode().split() for key in keys] for _, _, keys in NOTICES]
-        self.postings = defaultdict(list)
+        self.words = [split_words(text.encode()) for _, text, _ in NOTICES]
+        self.keys = [[split_words(key.encode()) for key in keys] for _, _, keys in NOTICES]
+        self.postings = defaultdict(lambda: defaultdict(list))
         for notice, words in enumerate(self.words):
             for position, word in enumerate(words):
-                self.postings[word].append((notice, position))
-        self.phrases = [(phrase.encode().split(), label) for phrase, label in PHRASE_LABELS.items()]
+                self.postings[word][notice].append(position)
+        self.least = [LEAST_SHARE * len(set(words)) for words in self.words]
+        self.phrases = [(split_words(phrase.encode()), label) for phrase, label in PHRASE_LABELS.items()]
         self.vocabulary = {*self.postings, *(phrase[0] for phrase, _ in self.phrases)}
 
     def scan(self, words: list[bytes], rarity: dict[bytes, float]) -> tuple:
         """Phrase places with labels, labels of the notices found, and the best share."""
+        held = self.vocabulary.intersection(words)
+        shared = defaultdict(list)
+        for word in sorted(held, key=lambda word: (-rarity.get(word, 0.0), word)):
+            for notice in self.postings.get(word, ()):
+                shared[notice].append(word)
+        rare = {notice: own[:RARE_WORDS] for notice, own in shared.items() if len(own) >= self.least[notice]}
+        wanted = {word for own in rare.values() for word in own} | {phrase[0] for phrase, _ in self.phrases}
         places = defaultdict(list)
-        for i, word in enumerate(words):
-            if word in self.vocabulary:
-                places[word].append(i)
+        if wanted & held:
+            for i, word in enumerate(words):
+                if word in wanted:
+                    places[word].append(i)
         fixed = [(i, label) for phrase, label in self.phrases for i in places.get(phrase[0], ())
                  if words[i:i + len(phrase)] == phrase]
         labels, best = set(), 0.0
-        for notice, text in enumerate(self.words):
-            held = [word for word in set(text) if word in places]
-            if len(held) < LEAST_SHARE * len(set(text)):
-                continue
-            rare = sorted(held, key=lambda word: (-rarity.get(word, 0.0), word))[:RARE_WORDS]
-            starts = Counter(i - position for word in rare for own, position in self.postings[word]
-                             if own == notice for i in places[word])
+        for notice, own in rare.items():
+            text = self.words[notice]
+            starts = Counter(i - position for word in own for position in self.postings[word][notice]
+                             for i in places[word])
             for start, votes in starts.items():
-                if votes < min(2, len(rare)):
+                if votes < min(2, len(own)):
                     continue
-                share = sum(words[start + j] == word for j, word in enumerate(text)
-                            if 0 <= start + j < len(words)) / len(text)
+                share = share_in_place(words, text, start)
                 span = words[max(0, start):start + len(text)]
                 if share >= LEAST_SHARE and all(_holds(span, key) for key in self.keys[notice]):
                     labels.add(NOTICES[notice][0])
@@ -104,6 +83,12 @@ class NoticeIndex:
         return fixed, labels, best
 
 
+def share_in_place(words: list[bytes], notice: list[bytes], start: int) -> float:
+    """Share of a notice's words that stand where they would if it began at ``start``."""
+    return sum(words[start + j] == word for j, word in enumerate(notice)
+               if 0 <= start + j < len(words)) / len(notice)
+
+
 def _holds(words: list[bytes], phrase: list[bytes]) -> bool:
     return any(words[i:i + len(phrase)] == phrase for i in range(len(words) - len(phrase) + 1))
 
