@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.sources.store import file_name, path_exists, read_messages, stored_files, stored_rows
+from logloom.sources.tables import bloom_filter
 
 BUCKETS = 256
 
@@ -51,7 +52,7 @@ def update_directory(spark: SparkSession, store: str, directory: str, rebuild: b
             "id", file_name(F.col("_metadata.file_path")).alias("file")).withColumn("bucket", _bucket("id"))
         (entries.hint("rebalance", "bucket").sortWithinPartitions("bucket", "id")
          .write.mode(mode).option("partitionOverwriteMode", "static")
-         .option("parquet.bloom.filter.enabled#id", "true").partitionBy("bucket").parquet(f"{directory}/ids"))
+         .options(**bloom_filter("id")).partitionBy("bucket").parquet(f"{directory}/ids"))
     files.write.mode("append").parquet(f"{directory}/files")
     return len(new)
 

@@ -6,6 +6,7 @@ All words and messages here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 import tempfile
 
@@ -108,3 +109,14 @@ def test_directory_follows_the_store(spark):
     assert found == ["again", "x"] and len(near.inputFiles()) == 1
     STORE.expire_messages(spark, store, dt.datetime(2024, 3, 3), dt.timedelta(0))
     assert find("id-0", "id-1", "id-2")[1] == ["again"]
+
+
+def test_a_directory_of_few_ids_takes_little_room(spark):
+    base = tempfile.mkdtemp(prefix="logloom-small-directory-")
+    rows = [(f"m{i}", dt.datetime(2024, 3, 1), dt.date(2024, 3, 1), "b") for i in range(40)]
+    STORE.import_messages(spark.createDataFrame(rows, "id string, timestamp timestamp, day date, batch string"),
+                          f"{base}/store")
+    assert update_directory(spark, f"{base}/store", f"{base}/ids") == 1
+    sizes = [os.path.getsize(os.path.join(folder, name)) for folder, _, names in os.walk(f"{base}/ids")
+             for name in names if name.endswith(".parquet")]
+    assert sum(sizes) < 400_000
