@@ -1,10 +1,8 @@
 """The term index: one posting per (field, term, message) with positions.
 
-Indexing is a job: shuffle the messages by id, ``posexplode`` the text
-tokens, then group postings by (field, term, message) inside each partition
--- the grouping is keyed by the message, so a common term spreads over every
-partition instead of landing in one task, and only message text (not the
-much larger postings) crosses the network. Searches then
+Indexing is a job: deal the messages out by day, then make each message's
+postings from its own row. Only message text (not the much larger postings)
+crosses the network, and a common term never lands in one task. Searches then
 become semi/anti joins on the postings instead of re-tokenizing the text.
 """
 
@@ -21,19 +19,36 @@ from logloom.schema import TEXT_FIELDS
 from logloom.sources.store import drop_partitions
 
 
+def _positions_by_term(texts: Column) -> Column:
+    """``term, positions`` of every distinct token of a list of texts, mostly just one.
+
+    Tokens are sorted with their positions, so that each term's lie side by side.
+    """
+    def postings(tokens: Column) -> Column:
+        starts = F.filter(F.transform(tokens, lambda t, i: F.when(
+            (i == 0) | (F.get(tokens, i - 1)["term"] != t["term"]), i)), lambda i: i.isNotNull())
+        # A list of one, so that the starts are found only once.
+        return F.flatten(F.transform(F.array(starts), lambda own: F.transform(own, lambda at, i: F.struct(
+            F.get(tokens, at)["term"].alias("term"),
+            F.slice(tokens, at + 1, F.coalesce(F.get(own, i + 1), F.size(tokens)) - at)["pos"].alias("positions")))))
+
+    tokens = F.flatten(F.transform(texts, lambda text: F.transform(
+        A.text_tokens(text), lambda t, i: F.struct(t.alias("term"), i.alias("pos")))))
+    return F.flatten(F.transform(F.array(F.sort_array(tokens)), postings))
+
+
 def build_term_table(df: DataFrame, fields=TEXT_FIELDS, id_col: str = "id",
                      day_col: str = "day") -> DataFrame:
     """``field, term, <id_col>, day, positions``: one row per term occurring in
-    a message field, with every 0-based position, ascending."""
-    # Shuffle the messages by id once (text is far smaller than its
-    # postings); the grouping below is then clustered by id already and
-    # needs no second exchange.
-    df = df.select(id_col, day_col, *fields).repartition(id_col)
-    tokens = field_values(df, fields, keep=(id_col, day_col)).select(
-        id_col, day_col, "field", F.posexplode(A.text_tokens(F.col("value"))).alias("pos", "term"))
-    return (tokens.groupBy("field", "term", id_col, day_col)
-            .agg(F.sort_array(F.collect_list(F.col("pos").cast("int"))).alias("positions"))
-            .select("field", "term", id_col, F.col(day_col).alias("day"), "positions"))
+    a message field, with every 0-based position, ascending.
+
+    The rows of a day come out together, in as many tasks as its texts need."""
+    # Rows that share an id and a day count as one message.
+    messages = df.groupBy(id_col, F.col(day_col).alias("day")).agg(
+        *(F.collect_list(name).alias(name) for name in fields)).hint("rebalance", "day")
+    return field_values(messages, fields, keep=(id_col, "day")).select(
+        id_col, "day", "field", F.inline(_positions_by_term(F.col("value")))).select(
+        "field", "term", id_col, "day", "positions")
 
 
 INDEX_KEYS = (("day", "DATE"), ("field", "STRING"), ("batch", "STRING"))
@@ -43,9 +58,10 @@ def write_term_table(terms: DataFrame, path: str, batch: str = "all") -> None:
     """Write the postings of one batch of messages, replacing its earlier ones.
 
     Each day and field is sorted by term, with a bloom filter on it, so that a
-    search for a few words reads few row groups.
+    search for a few words reads few row groups. The postings stay in the tasks
+    where :func:`build_term_table` makes them.
     """
-    (terms.withColumn("batch", F.lit(batch)).hint("rebalance", "day", "field")
+    (terms.withColumn("batch", F.lit(batch))
      .sortWithinPartitions("day", "field", "batch", "term")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("parquet.bloom.filter.enabled#term", "true")

@@ -11,10 +11,12 @@ import random
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from logloom.functions import predicates as P
 from logloom.operators import vocabulary as V
 from logloom.operators.lookup import get_message
+from logloom.operators.terms import build_term_table
 from logloom.plans import message_reports as R
 from logloom.plans import store_jobs
 from logloom.sources import store as STORE
@@ -120,3 +122,17 @@ def test_a_directory_of_few_ids_takes_little_room(spark):
     sizes = [os.path.getsize(os.path.join(folder, name)) for folder, _, names in os.walk(f"{base}/ids")
              for name in names if name.endswith(".parquet")]
     assert sum(sizes) < 400_000
+
+
+def test_postings_come_from_each_message_and_stay_with_its_day(spark):
+    days = [dt.date(2024, 3, 1), dt.date(2024, 3, 2)]
+    rows = [(f"m{i}", days[i % 2], "b a b", f"a{i} a" if i % 3 else None) for i in range(60)]
+    rows.append(("m0", days[0], "c b", ""))  # a second row with the same id
+    messages = spark.createDataFrame(rows, "id string, day date, short_message string, full_message string")
+    terms = build_term_table(messages.repartition(8))
+    found = {(r["field"], r["term"], r["id"], r["day"]): r["positions"] for r in terms.collect()}
+    assert len(found) == terms.count() == 60 * 2 + 1 + 40 * 2
+    assert found["short_message", "b", "m1", days[1]] == [0, 2]
+    assert found["short_message", "b", "m0", days[0]] == [0, 1, 2]
+    assert found["full_message", "a", "m7", days[1]] == [1]
+    assert terms.select("day", F.spark_partition_id()).distinct().count() == len(days)
