@@ -282,6 +282,23 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.score_toxicity(docs, untrained).count() == len(rows)
 
 
+def test_toxicity_learns_from_all_labels_in_parts(spark):
+    """Each toxic text has a made-up word of its own or shares one with few others."""
+    rows = toxic_texts()
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows if i < 500], "doc_id long, toxic int")
+    model = toxicity.train_toxicity(docs, labels, 200)
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, model).collect()}
+    assert sum((scores[i] >= 0.5) == (y == 1) for i, _, y in rows if i >= 500) >= 190
+    # A word that a single labelled text holds leaves its trace, whichever part the text is in.
+    start = toxicity.first_network(np.zeros((2, toxicity.BUCKETS)), 0.2, np.random.default_rng(toxicity.SEED))
+    texts = [(i, f"{t} only{i}x", y) for i, t, y in rows[:500]]
+    model = toxicity.train_toxicity(spark.createDataFrame([(i, t) for i, t, _ in texts], docs.schema), labels, 200)
+    seen = [(model.embedding[toxicity.word_buckets(b"only%dx" % i)[0]]
+             != start.embedding[toxicity.word_buckets(b"only%dx" % i)[0]]).any() for i, _, _ in texts]
+    assert sum(seen) >= 0.7 * len(texts)  # all but the quarter that is kept for the thresholds
+
+
 def test_notices_are_found_as_by_trying_every_place(spark):
     """Texts are made up: altered notices, whole or cut, among other words."""
     draw = random.Random(3)
