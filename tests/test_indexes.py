@@ -135,4 +135,10 @@ def test_postings_come_from_each_message_and_stay_with_its_day(spark):
     assert found["short_message", "b", "m1", days[1]] == [0, 2]
     assert found["short_message", "b", "m0", days[0]] == [0, 1, 2]
     assert found["full_message", "a", "m7", days[1]] == [1]
-    assert terms.select("day", F.spark_partition_id()).distinct().count() == len(days)
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")  # so that small partitions stay apart
+    try:
+        assert terms.select("day", F.spark_partition_id()).distinct().count() == len(days)
+    finally:
+        spark.conf.set(name, before)
