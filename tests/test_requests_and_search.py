@@ -215,6 +215,27 @@ def test_numbers_are_compared_as_written(spark):
     assert {(r["request_id"], r["id"]) for r in pages.collect()} == found
 
 
+def test_requests_with_the_same_query_share_its_matches(spark):
+    messages = spark.range(60).selectExpr(
+        "lpad(id, 2, '0') AS id", "timestamp'2024-03-01 00:00:00' + make_interval(0, 0, 0, 0, 0, id div 2) AS timestamp",
+        "if(id % 3 = 0, 'disk full', 'ok') AS short_message")
+    bodies = [(f"r{i:02}", json.dumps({"query": "disk", "field": "short_message", "offset": i % 4, "limit": 3,
+                                       "from": f"2024-03-01T00:{i:02}:00Z"})) for i in range(30)]
+    requests = RQ.normalize_requests(spark.createDataFrame(bodies, "request_id string, body string"))
+    assert RQ.query_matches(messages, RQ.shared_queries(requests)[1]).count() == 20
+    pages, totals = RQ.search_many(messages, requests)
+    found = {}
+    for r in sorted(pages.collect(), key=lambda r: r["rank"]):
+        found.setdefault(r["request_id"], []).append((r["rank"], r["id"], r["total"]))
+    want = {f"r{i:02}": sorted((m for m in range(0, 60, 3) if m // 2 >= i), key=lambda m: (-(m // 2), m))
+            for i in range(30)}
+    assert {r["request_id"]: r["total"] for r in totals.collect()} == {r: len(own) for r, own in want.items()}
+    for i, (request, own) in enumerate(want.items()):
+        start = i % 4
+        assert found.get(request, []) == [
+            (start + at + 1, f"{m:02}", len(own)) for at, m in enumerate(own[start:start + 3])], request
+
+
 def test_far_dates_do_not_cost_searches_without_words(spark):
     times = ["0001-01-02 00:00:00", "1970-01-01 00:00:00", *["2024-03-01 10:00:00"] * 2500, "9999-12-31 23:59:59"]
     messages = spark.createDataFrame([(f"{i:05}", t) for i, t in enumerate(times)], "id string, t string").selectExpr(
