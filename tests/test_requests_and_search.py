@@ -236,6 +236,25 @@ def test_requests_with_the_same_query_share_its_matches(spark):
             (start + at + 1, f"{m:02}", len(own)) for at, m in enumerate(own[start:start + 3])], request
 
 
+@pytest.mark.parametrize("count", [RQ.search_totals])
+def test_totals_match_a_shared_query_once(spark, monkeypatch, count):
+    messages = spark.range(8).selectExpr(
+        "string(id) AS id", "timestamp'2024-03-01 00:00:00' + make_interval(0, 0, 0, 0, id) AS timestamp",
+        "'disk full' AS short_message")
+    requests = RQ.normalize_requests(spark.createDataFrame([(str(i), json.dumps({
+        "query": "disk", "field": "short_message", "to": f"2024-03-01T0{i}:30:00Z"})) for i in range(8)],
+        "request_id string, body string"))
+    matched, looked_up = RQ.matched_messages, []
+
+    def match(messages, queries, *args):
+        looked_up.append(queries.count())
+        return matched(messages, queries, *args)
+
+    monkeypatch.setattr(RQ, "matched_messages", match)
+    assert {r[0]: r[1] for r in count(messages, requests).collect()} == {str(i): i + 1 for i in range(8)}
+    assert looked_up == [1]
+
+
 def test_far_dates_do_not_cost_searches_without_words(spark):
     times = ["0001-01-02 00:00:00", "1970-01-01 00:00:00", *["2024-03-01 10:00:00"] * 2500, "9999-12-31 23:59:59"]
     messages = spark.createDataFrame([(f"{i:05}", t) for i, t in enumerate(times)], "id string, t string").selectExpr(
