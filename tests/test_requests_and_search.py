@@ -236,7 +236,7 @@ def test_requests_with_the_same_query_share_its_matches(spark):
             (start + at + 1, f"{m:02}", len(own)) for at, m in enumerate(own[start:start + 3])], request
 
 
-@pytest.mark.parametrize("count", [RQ.search_totals])
+@pytest.mark.parametrize("count", [RQ.search_totals, RQ.approx_request_totals])
 def test_totals_match_a_shared_query_once(spark, monkeypatch, count):
     messages = spark.range(8).selectExpr(
         "string(id) AS id", "timestamp'2024-03-01 00:00:00' + make_interval(0, 0, 0, 0, id) AS timestamp",
